@@ -67,7 +67,11 @@ def current_rule_specs(snapshot: DataFrame, binlog: DataFrame, opts: ReshapeOpti
 
 def versioned_rule_specs(snapshot: DataFrame, binlog: DataFrame, opts: ReshapeOptions = DEFAULT_OPTIONS) -> DataFrame:
     """Compiled rule versions with validity intervals (NULL rules kept: they stop events)."""
-    intervals = R.rule_validity_intervals(snapshot, binlog)
+    return compile_intervals(R.rule_validity_intervals(snapshot, binlog), opts)
+
+
+def compile_intervals(intervals: DataFrame, opts: ReshapeOptions = DEFAULT_OPTIONS) -> DataFrame:
+    """Compiled rule versions from validity intervals (see :func:`versioned_rule_specs`)."""
     return R.compiled_rules(intervals, opts).select(
         F.col("event_name").alias("rule_name"),
         "ta_format",

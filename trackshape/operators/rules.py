@@ -132,7 +132,11 @@ def rule_validity_intervals(snapshot: DataFrame, binlog: DataFrame) -> DataFrame
     force from the start; each logged change from its arrival until the next
     change for the same exact name.
     """
-    changes = rule_changes(snapshot, binlog)
+    return intervals_from_changes(rule_changes(snapshot, binlog))
+
+
+def intervals_from_changes(changes: DataFrame) -> DataFrame:
+    """Validity intervals from changes ``(seq, id_order, event_name, ta_format, valid_from)``."""
     last_snapshot = Window.partitionBy("event_name", "seq").orderBy(F.col("id_order").desc())
     versions = (
         changes.withColumn("_n", F.row_number().over(last_snapshot))
@@ -149,6 +153,21 @@ def rule_validity_intervals(snapshot: DataFrame, binlog: DataFrame) -> DataFrame
     )
 
 
+def changes_from_log(log: DataFrame) -> DataFrame:
+    """Changes naming an event from a rule log ``(seq, source_id, op, event_name, ta_format, arrived_at)``.
+
+    Snapshot rows (seq 0) are ordered by their row id; logged rows by seq.
+    """
+    is_snapshot = F.col("seq") == 0
+    return log.where(F.col("event_name").isNotNull()).select(
+        "seq",
+        F.when(is_snapshot, F.col("source_id")).otherwise(F.lit(0)).cast("bigint").alias("id_order"),
+        "event_name",
+        "ta_format",
+        F.when(is_snapshot, F.lit(None)).otherwise(F.col("arrived_at")).cast("timestamp").alias("valid_from"),
+    )
+
+
 def rules_as_of(intervals: DataFrame, instant: Column) -> DataFrame:
     """Rule table as seen at ``instant``: names whose version in force has a rule.
 
