@@ -212,7 +212,7 @@ def second_colon_piece(element_json: Column) -> Column:
 
 def is_object_value(x: Value) -> Column:
     """The value is a JSON object, or text that parses as exactly one."""
-    return (x.kind == "object") | ((x.kind == "string") & J.is_json_object(x.text))
+    return F.coalesce((x.kind == "object") | ((x.kind == "string") & J.is_json_object(x.text)), F.lit(False))
 
 
 def wrapped_member(x: Value, key: Column) -> Column:
