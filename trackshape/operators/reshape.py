@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from trackshape.functions import convert as C
 from trackshape.functions import json as J
 from trackshape.operators import rules as R
-from trackshape.operators.sizing import broadcast_if_bounded
+from trackshape.operators.sizing import broadcast_if_bounded, cached_expression
 from trackshape.settings import DEFAULT_OPTIONS, ReshapeOptions
 
 RECORD_KEY = ["kafka_partition", "kafka_offset"]
@@ -255,7 +255,8 @@ def reshape_parsed(joined: DataFrame, opts: ReshapeOptions = DEFAULT_OPTIONS) ->
     old = field_value(F.lit(opts.old_count_field))
     new = field_value(F.lit(opts.new_count_field))
     with_direction = joined.withColumn("_direction", F.when(ready, C.change_direction(old, new, opts)))
-    with_conv = with_direction.withColumn("conv", F.when(ready, convert_specs(F.col("specs"), opts)))
+    conv_expr = cached_expression(f"convert_specs:{opts!r}", lambda: convert_specs(F.col("specs"), opts))
+    with_conv = with_direction.withColumn("conv", F.when(ready, conv_expr))
     conv = F.col("conv")
     bad_target = F.array_min(F.transform(F.filter(conv, lambda c: c["rej"]), lambda c: c["t"]))
     reason = (

@@ -277,8 +277,11 @@ def compiled_rules(rules: DataFrame, opts: ReshapeOptions = DEFAULT_OPTIONS) ->
 
     Each distinct rule text is compiled once, then joined back by text.
     """
+    from trackshape.operators.sizing import cached_expression
+
+    compile_expr = cached_expression(f"compile_rule:{opts!r}", lambda: compile_rule(F.col("ta_format"), opts))
     distinct = rules.select("ta_format").where(F.col("ta_format").isNotNull()).distinct()
-    compiled = distinct.select("ta_format", compile_rule(F.col("ta_format"), opts).alias("c")).select(
+    compiled = distinct.select("ta_format", compile_expr.alias("c")).select(
         "ta_format", F.col("c.ok").alias("rule_ok"), F.col("c.specs").alias("specs")
     )
     return rules.join(compiled, "ta_format", "left")

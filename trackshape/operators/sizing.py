@@ -23,6 +23,25 @@ def broadcast_if_bounded(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> D
     return F.broadcast(df) if n <= max_rows else df
 
 
+_EXPRESSIONS: dict = {}
+
+
+def cached_expression(key: str, build):
+    """An expression built once per Spark application and options.
+
+    Building the large conversion expressions takes many calls into the
+    JVM; the unresolved expression is the same for every query of an
+    application, so it is built once and reused.
+    """
+    from pyspark import SparkContext
+
+    sc = SparkContext._active_spark_context
+    full = (sc.applicationId if sc is not None else "", key)
+    if full not in _EXPRESSIONS:
+        _EXPRESSIONS[full] = build()
+    return _EXPRESSIONS[full]
+
+
 def prepare_session(spark: SparkSession) -> None:
     """Session settings the reshaping relies on.
 

@@ -100,8 +100,10 @@ def live_batch(
     spark: SparkSession, batch: DataFrame, log_dir: str, opts: ReshapeOptions = DEFAULT_OPTIONS
 ) -> DataFrame:
     """Outcome of one micro-batch of events under the rule versions in the log right now."""
+    from trackshape.sources.tables import spread
+
     intervals = R.intervals_from_changes(R.changes_from_log(read_rule_log(spark, log_dir)))
-    return RS.reshape_events(batch, RS.compile_intervals(intervals, opts), opts)
+    return RS.reshape_events(spread(batch), RS.compile_intervals(intervals, opts), opts)
 
 
 def start_live_rules(
