@@ -252,7 +252,8 @@ DEDUPE_OUT = "kafka_partition int, kafka_offset bigint, keyid string, value stri
 
 
 def start_dedupe_events(
-    events: DataFrame, out_dir: str, checkpoint: str, horizon_ms: int = 600_000, trigger: str | None = None
+    events: DataFrame, out_dir: str, checkpoint: str, horizon_ms: int = 600_000, trigger: str | None = None,
+    lateness_ms: int = 3_600_000,
 ) -> list[StreamingQuery]:
     """Drop producer retries by event id, remembering each id for ``horizon_ms``.
 
@@ -260,13 +261,15 @@ def start_dedupe_events(
     more than the horizon before it.  State per id holds the last arrival
     time and expires with the event-time watermark, so it stays bounded by
     the ids seen within one horizon.  Records without a text id pass through.
+    The watermark trails the newest arrival by ``lateness_ms`` (at least the
+    horizon), so records from a lagging partition are still judged.
     """
     keyid_v = J.member(J.parse_fields(F.col("value")), F.lit("_keyid"))
     keyed = events.withColumn(
         "keyid",
         F.when(J.is_json_object(F.col("value")) & (J.json_kind(keyid_v) == "string"), J.variant_text(keyid_v)),
     )
-    horizon = f"{horizon_ms // 1000} seconds"
+    delay = f"{max(horizon_ms, lateness_ms) // 1000} seconds"
 
     def dedupe(key, pdfs, state):
         if state.hasTimedOut:
@@ -285,11 +288,11 @@ def start_dedupe_events(
             keep.append(last is None or t - last > horizon_ms)
             last = t
         state.update((int(last),))
-        state.setTimeoutTimestamp(int(last) + horizon_ms)
+        state.setTimeoutTimestamp(int(last) + max(horizon_ms, lateness_ms))
         kept = pdf[keep]
         yield kept[["kafka_partition", "kafka_offset", "keyid", "value"]]
 
-    with_id = keyed.where(F.col("keyid").isNotNull()).withWatermark("kafka_ts", horizon)
+    with_id = keyed.where(F.col("keyid").isNotNull()).withWatermark("kafka_ts", delay)
     deduped = with_id.groupBy("keyid").applyInPandasWithState(
         dedupe, DEDUPE_OUT, DEDUPE_STATE, "append", GroupStateTimeout.EventTimeTimeout
     )
