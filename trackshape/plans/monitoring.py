@@ -117,17 +117,34 @@ def target_null_rates(spark: SparkSession, data_dir: str, opts: ReshapeOptions =
 
 
 def track_schema_by_route(spark: SparkSession, data_dir: str, opts: ReshapeOptions = DEFAULT_OPTIONS) -> DataFrame:
-    """Paths and JSON types the track records of each route carry, with counts."""
+    """Paths and JSON types the track records of each route carry, with counts.
+
+    One pass over the records: each contributes its top-level paths, its
+    ``properties.NAME`` paths and one marker row that counts the record.
+    """
     tracks = RS.track_records(current_outcome(spark, data_dir, opts))
-    parsed = tracks.select("route", J.parse_fields(F.col("value")).alias("m"))
-    top = parsed.select("route", F.explode("m").alias("path", "v"))
-    props = top.where(F.col("path") == "properties").select(
-        "route", F.explode(F.try_variant_get(F.col("v"), "$", "map<string,variant>")).alias("p", "pv")
-    ).select("route", F.concat(F.lit("properties."), F.col("p")).alias("path"), F.col("pv").alias("v"))
-    paths = top.unionByName(props).select("route", "path", J.json_kind(F.col("v")).alias("json_type"))
-    counts = paths.where(F.col("json_type") != "null").groupBy("route", "path", "json_type").agg(F.count("*").alias("records"))
-    totals = tracks.groupBy("route").agg(F.count("*").alias("total"))
-    return counts.join(totals, "route")
+    m = J.parse_fields(F.col("value"))
+    path_type = "struct<path: string, json_type: string>"
+
+    def entry(prefix: str):
+        return lambda e: F.struct(
+            F.concat(F.lit(prefix), e["key"]).alias("path"), J.json_kind(e["value"]).alias("json_type")
+        )
+
+    props = F.try_variant_get(J.member(m, F.lit("properties")), "$", "map<string,variant>")
+    marker = F.array(F.lit(None).cast(path_type))
+    paths = F.concat(
+        F.transform(F.map_entries(m), entry("")),
+        F.coalesce(F.transform(F.map_entries(props), entry("properties.")), F.array().cast(f"array<{path_type}>")),
+        marker,
+    )
+    rows = tracks.select("route", F.explode(paths).alias("p")).select(
+        "route", F.col("p.path").alias("path"), F.col("p.json_type").alias("json_type")
+    )
+    counts = rows.groupBy("route", "path", "json_type").agg(F.count("*").alias("records"))
+    totals = counts.where(F.col("path").isNull()).select("route", F.col("records").alias("total"))
+    found = counts.where(F.col("path").isNotNull() & (F.col("json_type") != "null"))
+    return found.join(totals, "route")
 
 
 # ---------------------------------------------------------------- time and lateness
