@@ -9,8 +9,10 @@ from trackshape.llm.decontamination import leaked_items
 from trackshape.llm.lineage import saved
 from trackshape.llm.mixing import mix_sources, word_count
 from trackshape.llm.near_duplicates import link_near_duplicates
+from trackshape.llm.personal_data import KINDS, find_personal_data, listed
 from trackshape.llm.quality_classifier import ACCEPT_FROM, fit_quality, quality_score
 from trackshape.llm.quality_rules import apply_rules, choose_cutoffs, measure
+from trackshape.llm.repeated_passages import cut_repeated_passages
 from trackshape.llm.samples import labelled_sample
 from trackshape.llm.toxicity import REJECT_FROM, fit_toxicity, toxicity_score
 
@@ -67,3 +69,15 @@ def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     return apply_rules(measured, cutoffs, "lang").select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"
     )
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that repeat passages of earlier ones, and their text without these."""
+    return cut_repeated_passages(_table(spark, folder, "documents"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data of every document, by fixed patterns and by learned contexts."""
+    found = find_personal_data(_table(spark, folder, "documents"))
+    counts = [F.size(F.filter("base", lambda s, k=k: s["kind"] == k)).cast("bigint").alias(f"n_{name}") for k, name in enumerate(KINDS)]
+    return found.select("doc_id", *counts, F.sha2(listed("base"), 256).alias("base_sha256"), listed("spans").alias("spans"))
