@@ -71,10 +71,10 @@ def _automaton(items: list[tuple[int, str]], edit_percent: int) -> ahocorasick.A
 
 def find_items(text: str, automaton: ahocorasick.Automaton) -> list[tuple[int, int, int, int]]:
     """``(item_id, edits, start, end)`` of the best place of each item that ``text`` holds, in characters of :func:`plain`."""
-    text = plain(text)
+    text = plain(text) if len(automaton) else ""
     found: dict[int, tuple[int, int, int]] = {}
     seen = set()
-    for last, (size, uses) in automaton.iter(text):
+    for last, (size, uses) in automaton.iter(text) if text else ():
         for item_id, item, edits, start in uses:
             # Places within the number of edits of each other share a cell and are checked once.
             cell = (last + 1 - size - start) // (edits + 1)

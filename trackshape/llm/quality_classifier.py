@@ -53,11 +53,12 @@ def fit_quality(sample: Iterable[tuple[str, int]], size: int = 8, passes: int =
     for kinds in _features(pa.array([text for text, _ in sample], pa.large_string())):
         for i in range(len(kinds[0][1])):
             found, counts = np.unique(np.concatenate([f[first[i] : last[i]] for f, first, last in kinds]), return_counts=True)
-            texts.append((found, (counts / max(counts.sum(), 1)).astype(np.float32)))
+            texts.append((found, np.float32(max(counts.sum(), 1)), counts.astype(np.min_scalar_type(int(counts.max(initial=0))))))
     steps, step = max(1, passes * len(texts)), 0
     for _ in range(passes):
         for i in random.permutation(len(texts)):
-            found, share = texts[i]
+            found, total, counts = texts[i]
+            share = counts / total
             mean = share @ vectors[found]
             logits = mean @ output + bias
             slope = np.exp(logits - logits.max())

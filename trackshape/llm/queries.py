@@ -48,7 +48,7 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def quality_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """Quality of every document; one of five folds by id is kept out of the fit."""
     docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
-    model = fit_quality(labelled_sample(docs, labels.filter(_fold(5) != 0), "quality", max_rows=8000))
+    model = fit_quality(labelled_sample(docs, labels.filter(_fold(5) != 0), "quality", max_rows=6000))
     return docs.select("doc_id", (_fold(5) == 0).alias("held_out"), quality_score("text", model).alias("score")).withColumn(
         "predicted", (F.col("score") >= ACCEPT_FROM).cast("int")
     )

@@ -74,7 +74,7 @@ def fit_toxicity(
     texts: list[np.ndarray] = []
     for n, row, feature in _features(pa.array([text for text, _ in sample], pa.large_string())):
         pairs = np.unique(row << BITS | feature)
-        texts += [np.append(x, 1 << BITS) for x in np.split(pairs & ((1 << BITS) - 1), np.searchsorted(pairs >> BITS, np.arange(1, n)))]
+        texts += [np.append(x, 1 << BITS).astype(np.int32) for x in np.split(pairs & ((1 << BITS) - 1), np.searchsorted(pairs >> BITS, np.arange(1, n)))]
     state = _Ftrl(alpha, beta, l2)
     state.learn(texts, labels, passes, l1)
     w = state.weights(np.arange((1 << BITS) + 1), l1)
