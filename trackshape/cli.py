@@ -5,12 +5,14 @@ Usage: ``spark-submit -m trackshape.cli SETTINGS`` (or ``python -m trackshape.cl
 The settings file is a Java-style properties file with ten connection
 settings::
 
-    kafka.brokers, kafka.input.topic, kafka.group.id, kafka.output.topic,
-    mysql.host, mysql.port, mysql.user, mysql.password, mysql.databases, mysql.tables
-
-The rule table's snapshot is read once over JDBC; its changes are read from
-the Debezium topic ``<server>.<database>.<table>`` (``rules.changes.topic``
-overrides it).  For file-based runs, ``events.path``, ``rules.snapshot.path``,
+    kafka.brokers, kafka.topic, kafka.group, kafka.topic.ta,
+    mysql.host, mysql.port, mysql.username, mysql.password, mysql.databaseList, mysql.tableList
+
+``kafka.topic`` holds the events and ``kafka.topic.ta`` receives the track
+records.  The two lists are separated by commas; a table without a database
+name is read from every listed database.  Each rule table is read once over
+JDBC; its changes are read from the topic ``<server>.<database>.<table>``
+(``rules.changes.topic`` overrides these topics).  For file-based runs, ``events.path``, ``rules.snapshot.path``,
 ``rules.changes.path`` and ``output.path`` replace the connections.
 ``checkpoint.dir`` defaults to a folder below ``spark.checkpoint.dir``.
 Passwords are never logged or printed.
@@ -19,20 +21,21 @@ Passwords are never logged or printed.
 from __future__ import annotations
 
 import sys
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 REQUIRED = (
     "kafka.brokers",
-    "kafka.input.topic",
-    "kafka.group.id",
-    "kafka.output.topic",
+    "kafka.topic",
+    "kafka.group",
+    "kafka.topic.ta",
     "mysql.host",
     "mysql.port",
-    "mysql.user",
+    "mysql.username",
     "mysql.password",
-    "mysql.databases",
-    "mysql.tables",
+    "mysql.databaseList",
+    "mysql.tableList",
 )
 SECRET_WORDS = ("password", "secret", "token")
 
@@ -62,6 +65,14 @@ def read_settings(path: str) -> Settings:
     return out
 
 
+def rule_tables(settings: dict) -> list[tuple[str, str]]:
+    """``(database, table)`` of every rule table that the two lists name."""
+    databases = [d.strip() for d in settings["mysql.databaseList"].split(",") if d.strip()]
+    tables = [t.strip() for t in settings["mysql.tableList"].split(",") if t.strip()]
+    pairs = [(d, t) for t in tables for d in ([t.split(".", 1)[0]] if "." in t else databases)]
+    return list(dict.fromkeys((d, t.split(".", 1)[-1]) for d, t in pairs))
+
+
 def file_mode(settings: dict) -> bool:
     return "events.path" in settings
 
@@ -89,23 +100,24 @@ def run_job(spark: SparkSession, settings: dict, trigger: str | None = "60 secon
             SS.write_values(df, f"{out_dir}/values")
     else:
         brokers = settings["kafka.brokers"]
-        events = SS.kafka_event_stream(spark, brokers, settings["kafka.input.topic"], settings["kafka.group.id"])
-        db = settings["mysql.databases"].split(",")[0].strip()
-        table = settings["mysql.tables"].split(",")[0].strip().split(".")[-1]
-        url = f"jdbc:mysql://{settings['mysql.host']}:{settings['mysql.port']}/{db}"
-        props = {"user": settings["mysql.user"], "password": settings["mysql.password"]}
-        snapshot = T.read_rule_table_jdbc(spark, url, table, props)
-        topic = settings.get("rules.changes.topic") or f"{settings.get('mysql.server', 'mysql_binlog_source')}.{db}.{table}"
+        events = SS.kafka_event_stream(spark, brokers, settings["kafka.topic"], settings["kafka.group"])
+        url = f"jdbc:mysql://{settings['mysql.host']}:{settings['mysql.port']}"
+        props = {"user": settings["mysql.username"], "password": settings["mysql.password"]}
+        listed = rule_tables(settings)
+        snapshot = reduce(DataFrame.unionByName, [T.read_rule_table_jdbc(spark, f"{url}/{db}", table, props) for db, table in listed])
+        server = settings.get("mysql.server", "mysql_binlog_source")
+        topic = settings.get("rules.changes.topic") or ",".join(f"{server}.{db}.{table}" for db, table in listed)
         changes = SS.kafka_change_stream(spark, brokers, topic)
         out_dir = f"{base}/out"
-        out_topic = settings["kafka.output.topic"]
+        out_topic = settings["kafka.topic.ta"]
 
         def sink(df: DataFrame) -> None:
             SS.write_values(df, out_topic, "kafka", {"kafka.bootstrap.servers": brokers})
 
-    log_q = SJ.start_rule_log(snapshot, changes, f"{base}/rule_log", f"{base}/ckpt/rule_log", trigger)
-    if trigger is None:
-        log_q.awaitTermination()
+    # Events start only when the rule log holds all changes that have arrived by now.
+    SJ.start_rule_log(snapshot, changes, f"{base}/rule_log", f"{base}/ckpt/rule_log", None).awaitTermination()
+    if trigger is not None:
+        SJ.start_rule_log(snapshot, changes, f"{base}/rule_log", f"{base}/ckpt/rule_log", trigger)
     live_q = SJ.start_live_rules(events, f"{base}/rule_log", out_dir, f"{base}/ckpt/live", trigger, sink=sink)
     if wait:
         live_q.awaitTermination()

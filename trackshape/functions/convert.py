@@ -19,10 +19,12 @@ from pyspark.sql import functions as F
 from trackshape.functions import json as J
 from trackshape.settings import DEFAULT_OPTIONS, ReshapeOptions
 
-PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
-DIGITS = r"^[0-9]+$"
-LOCAL_DATETIME = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
+PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?\z"
+DIGITS = r"^[0-9]+\z"
+LOCAL_DATETIME = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})\z"
 MS_PER_DAY = 86_400_000
+#: First and last instant whose date has a year from 1 to 9999 in every time zone.
+FIRST_MS, LAST_MS = -62_135_510_400_000, 253_402_214_400_000
 
 
 @dataclass
@@ -173,13 +175,19 @@ def local_text_to_epoch_ms(text: Column, zone_ms: int) -> Column:
     return F.when(F.regexp_like(text, F.lit(LOCAL_DATETIME)), since_epoch - F.lit(zone_ms))
 
 
+def within_years(ms: Column) -> Column:
+    """``ms`` where it is a date of the years 1 to 9999, else NULL."""
+    return F.when(ms.between(FIRST_MS, LAST_MS), ms)
+
+
 def event_instant_ms(x: Value, opts: ReshapeOptions = DEFAULT_OPTIONS) -> Column:
     """Instant of a client time, in epoch ms; NULL when the value is not a time.
 
     A JSON number or digit-only text is epoch milliseconds; ``yyyy-MM-dd
-    HH:mm:ss`` text is wall-clock time in the output zone.
+    HH:mm:ss`` text is wall-clock time in the output zone.  Times outside the
+    years 1 to 9999 are no times.
     """
-    return (
+    return within_years(
         F.when(x.kind == "number", integer_value(x).try_cast("bigint"))
         .when((x.kind == "string") & F.regexp_like(x.text, F.lit(DIGITS)), x.text.try_cast("bigint"))
         .when(x.kind == "string", local_text_to_epoch_ms(x.text, opts.zone_ms))

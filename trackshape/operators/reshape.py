@@ -271,14 +271,15 @@ def reshape_parsed(joined: DataFrame, opts: ReshapeOptions = DEFAULT_OPTIONS) ->
     props = _object(_members(conv, lambda c: ~c["top"]))
     head = _members(conv, lambda c: c["top"] & (c["t"] != "#type"))
     track = _object(head, type_member, F.concat(J.json_quote(F.lit("properties")), F.lit(":"), props))
-    return with_conv.drop("_direction").select(
-        "*",
+    outcome = F.struct(
         reason.alias("reason"),
         F.when(reason == "bad_value", bad_target).alias("target"),
         F.when(ready, top).alias("top_json"),
         F.when(ready, props).alias("properties_json"),
         F.when(ready, track).alias("track"),
     )
+    # A generator keeps later filters on the outcome above it; pushed below, they would convert every record twice.
+    return with_conv.drop("_direction").select("*", F.inline(F.array(outcome)))
 
 
 def reshape_events(

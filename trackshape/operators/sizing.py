@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -67,6 +66,24 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder below :func:`shared_dir` for one run of job ``name``."""
     base = shared_dir(spark).rstrip("/")
     path = f"{base}/trackshape/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
+    fs, folder = _file_system(spark, path)
+    fs.mkdirs(folder)
     return path
+
+
+def _file_system(spark: SparkSession, path: str):
+    """The file system that Spark itself uses for ``path``, and the path for it."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), folder
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any storage that Spark reads."""
+    fs, folder = _file_system(spark, path)
+    return fs.exists(folder)
+
+
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths that match a glob pattern, on any storage that Spark reads."""
+    fs, pattern_path = _file_system(spark, pattern)
+    return [str(status.getPath()) for status in fs.globStatus(pattern_path) or []]

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from trackshape.functions import json as J
 from trackshape.operators import rules as R
 from trackshape.operators import reshape as RS
-from trackshape.operators.sizing import broadcast_if_bounded, new_work_dir, prepare_session
+from trackshape.operators.sizing import broadcast_if_bounded, matching_paths, new_work_dir, prepare_session
 from trackshape.settings import DEFAULT_OPTIONS, ReshapeOptions
 from trackshape.sources import tables as T
 
@@ -147,22 +147,32 @@ def backfill_outcome(
     return outcome.withColumn("event_date", F.date_from_unix_date(F.floor(local_ms / F.lit(86_400_000)).cast("int")))
 
 
-def write_backfill(outcome: DataFrame, out_dir: str) -> None:
-    """Write track records and rejects partitioned by ``event_date``.
+def _with_rows_outside(rows: DataFrame, folder: str, start: str | None, end: str | None) -> DataFrame:
+    """``rows`` of a window and the rows that ``folder`` holds from outside it on the same dates."""
+    spark = rows.sparkSession
+    if not matching_paths(spark, f"{folder}/event_date=*"):
+        return rows
+    before = F.col("kafka_ts") < F.lit(start).cast("timestamp") if start is not None else F.lit(False)
+    after = F.col("kafka_ts") >= F.lit(end).cast("timestamp") if end is not None else F.lit(False)
+    old = spark.read.schema(rows.schema).parquet(folder).where(before | after)
+    return rows.unionByName(old.join(rows.select("event_date").distinct(), "event_date", "left_semi"))
 
-    Dynamic partition overwrite replaces only the dates this window touches,
-    so rerunning a window leaves one copy of each row and other dates as they
-    were.  Windows should cover whole local dates for reruns to be exact.
+
+def write_backfill(outcome: DataFrame, out_dir: str, start: str | None = None, end: str | None = None) -> None:
+    """Write track records and rejects of the window ``[start, end)`` to folders by ``event_date``.
+
+    Rerunning a window replaces its own rows; rows of other windows stay, also
+    those of the same date.  A date on which a rerun gives no rows at all keeps
+    what it had.
     """
-    spark = outcome.sparkSession
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    outcome = outcome.persist()
-    tracks = outcome.where(F.col("reason").isNull()).select(*KEY, "event_date", "route", F.col("track").alias("value"))
+    outcome = outcome.select(*KEY, "event_date", "route", "track", "reason", "target", "rule_seq", "kafka_ts", "value").persist()
+    tracks = outcome.where(F.col("reason").isNull()).select(*KEY, "event_date", "kafka_ts", "route", F.col("track").alias("value"))
     rejects = outcome.where(F.col("reason").isNotNull()).select(
         *KEY, "event_date", "reason", "target", "rule_seq", "kafka_ts", "value"
     )
-    tracks.write.mode("overwrite").partitionBy("event_date").parquet(f"{out_dir}/tracks")
-    rejects.write.mode("overwrite").partitionBy("event_date").parquet(f"{out_dir}/rejects")
+    for rows, folder in ((tracks, f"{out_dir}/tracks"), (rejects, f"{out_dir}/rejects")):
+        whole = _with_rows_outside(rows, folder, start, end)
+        whole.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("event_date").parquet(folder)
     outcome.unpersist()
 
 
@@ -176,7 +186,7 @@ def backfill_track_records(
     written track records are returned.
     """
     out_dir = new_work_dir(spark, "backfill")
-    write_backfill(backfill_outcome(spark, data_dir, start, end, opts), out_dir)
+    write_backfill(backfill_outcome(spark, data_dir, start, end, opts), out_dir, start, end)
     return spark.read.parquet(f"{out_dir}/tracks").select(*KEY, "event_date", "route", "value")
 
 
@@ -282,9 +292,9 @@ def typed_track_columns(
             continue
         path = row["target"] if row["top"] else f"properties.{row['target']}"
         if row["type"] in sql_types:
-            typed = F.try_variant_get(F.try_parse_json("value"), _json_path(path), sql_types[row["type"]])
+            typed = F.try_variant_get(F.try_parse_json("track"), _json_path(path), sql_types[row["type"]])
         else:
-            typed = F.to_json(F.try_variant_get(F.try_parse_json("value"), _json_path(path), "variant"))
+            typed = F.to_json(F.try_variant_get(F.try_parse_json("track"), _json_path(path), "variant"))
         cols.append(typed.alias(row["target"]))
     return mine.select(*cols)
 

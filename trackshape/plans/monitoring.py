@@ -103,13 +103,17 @@ def unmapped_fields(spark: SparkSession, data_dir: str, opts: ReshapeOptions = D
 def target_null_rates(spark: SparkSession, data_dir: str, opts: ReshapeOptions = DEFAULT_OPTIONS) -> DataFrame:
     """Per route and rule target, the share of emitted records lacking that target."""
     ok = current_outcome(spark, data_dir, opts).where(F.col("reason").isNull())
-    produced = ok.select("route", F.explode("conv").alias("c")).where(F.col("c.json").isNotNull())
-    present = produced.groupBy("route", F.col("c.t").alias("target")).agg(F.count("*").alias("present"))
-    totals = ok.groupBy("route").agg(F.count("*").alias("records"))
+    # One row for each target a record has, and one without target that counts the record.
+    has = F.transform(F.filter("conv", lambda c: c["json"].isNotNull()), lambda c: c["t"])
+    counts = ok.select("route", F.explode(F.concat(has, F.array(F.lit(None).cast("string")))).alias("target")).groupBy("route", "target").count()
+    routes = counts.groupBy("route").agg(
+        F.max(F.when(F.col("target").isNull(), F.col("count"))).alias("records"),
+        F.map_from_entries(F.collect_list(F.when(F.col("target").isNotNull(), F.struct("target", "count")))).alias("present"),
+    )
     rules = R.latest_rules(T.read_rule_snapshot(spark, data_dir), T.read_rule_binlog(spark, data_dir))
     targets = R.expand_rule_specs(rules, opts).select(F.col("event_name").alias("route"), "target").distinct()
-    rows = totals.join(targets, "route").join(present, ["route", "target"], "left")
-    missing = F.col("records") - F.coalesce("present", F.lit(0))
+    rows = routes.join(targets, "route")
+    missing = F.col("records") - F.coalesce(F.try_element_at("present", F.col("target")), F.lit(0))
     return rows.select(
         "route", "target", "records", missing.cast("bigint").alias("missing"),
         (missing / F.col("records")).cast("double").alias("missing_share"),
@@ -142,9 +146,8 @@ def track_schema_by_route(spark: SparkSession, data_dir: str, opts: ReshapeOptio
         "route", F.col("p.path").alias("path"), F.col("p.json_type").alias("json_type")
     )
     counts = rows.groupBy("route", "path", "json_type").agg(F.count("*").alias("records"))
-    totals = counts.where(F.col("path").isNull()).select("route", F.col("records").alias("total"))
-    found = counts.where(F.col("path").isNotNull() & (F.col("json_type") != "null"))
-    return found.join(totals, "route")
+    total = F.max(F.when(F.col("path").isNull(), F.col("records"))).over(Window.partitionBy("route"))
+    return counts.withColumn("total", total).where(F.col("path").isNotNull() & (F.col("json_type") != "null"))
 
 
 # ---------------------------------------------------------------- time and lateness
@@ -154,9 +157,9 @@ def _event_ms(opts: ReshapeOptions) -> F.Column:
     """Client event instant (epoch ms) for a JSON integer or digit-only ``_time``; NULL otherwise."""
     v = J.lookup(F.col("fk"), F.col("fv"), F.lit("_time"))
     kind, text = J.json_kind(v), J.variant_text(v)
-    integer = ((kind == "number") | (kind == "string")) & F.regexp_like(text, F.lit(r"^[0-9]+$"))
-    negative = (kind == "number") & F.regexp_like(text, F.lit(r"^-[0-9]+$"))
-    return F.when(integer | negative, text.try_cast("bigint") - F.lit(opts.shift_ms))
+    integer = ((kind == "number") | (kind == "string")) & F.regexp_like(text, F.lit(C.DIGITS))
+    negative = (kind == "number") & F.regexp_like(text, F.lit(r"^-[0-9]+\z"))
+    return C.within_years(F.when(integer | negative, text.try_cast("bigint"))) - F.lit(opts.shift_ms)
 
 
 def with_lag(events: DataFrame, opts: ReshapeOptions = DEFAULT_OPTIONS) -> DataFrame:

@@ -14,8 +14,6 @@ under locations the caller passes (on a cluster, a shared folder).
 
 from __future__ import annotations
 
-import os
-
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,14 +25,15 @@ from trackshape.functions import json as J
 from trackshape.operators import rule_checks as RC
 from trackshape.operators import rules as R
 from trackshape.operators import reshape as RS
+from trackshape.operators.sizing import matching_paths, path_exists
 from trackshape.settings import DEFAULT_OPTIONS, ReshapeOptions
 
 RULE_LOG_COLUMNS = ["seq", "source_id", "op", "event_name", "ta_format", "arrived_at"]
 
 
-def _exists(path: str) -> bool:
-    local = path.removeprefix("file:")
-    return os.path.exists(os.path.join(local, "_SUCCESS"))
+def _exists(spark: SparkSession, path: str) -> bool:
+    """Whether a table was written to ``path`` in full."""
+    return path_exists(spark, f"{path}/_SUCCESS")
 
 
 def _trigger(writer, trigger: str | None):
@@ -47,7 +46,7 @@ def _trigger(writer, trigger: str | None):
 def load_snapshot_once(snapshot: DataFrame, log_dir: str) -> None:
     """Write the rule table snapshot to the rule log (seq 0, op ``r``) unless it is already there."""
     target = f"{log_dir}/snapshot"
-    if _exists(target):
+    if _exists(snapshot.sparkSession, target):
         return
     rows = snapshot.select(
         F.lit(0).cast("bigint").alias("seq"),
@@ -88,7 +87,7 @@ def read_rule_log(spark: SparkSession, log_dir: str) -> DataFrame:
     """The rule log as one table: snapshot rows, then every committed change row."""
     snap = spark.read.parquet(f"{log_dir}/snapshot").select(*RULE_LOG_COLUMNS)
     changes_dir = f"{log_dir}/changes"
-    if not os.path.exists(f"{changes_dir.removeprefix('file:')}/_spark_metadata"):
+    if not path_exists(spark, f"{changes_dir}/_spark_metadata"):
         return snap
     return snap.unionByName(spark.read.parquet(changes_dir).select(*RULE_LOG_COLUMNS))
 
@@ -145,6 +144,11 @@ def read_live_output(spark: SparkSession, out_dir: str, kind: str = "tracks") ->
 # ---------------------------------------------------------------- rule mirror
 
 
+def _mirror_versions(spark: SparkSession, mirror_dir: str) -> list[int]:
+    """Numbers of the mirror versions written in full, in ascending order."""
+    return sorted(int(p.split("/")[-2].split("=")[1]) for p in matching_paths(spark, f"{mirror_dir}/v=*/_SUCCESS"))
+
+
 def start_rule_mirror(
     snapshot: DataFrame, changes: DataFrame, mirror_dir: str, checkpoint: str, trigger: str | None = None
 ) -> StreamingQuery:
@@ -155,15 +159,9 @@ def start_rule_mirror(
     batch rewrites the same version from the same input, so replays are harmless.
     """
     spark = snapshot.sparkSession
-    base = mirror_dir.removeprefix("file:")
-
-    def committed() -> list[int]:
-        if not os.path.isdir(base):
-            return []
-        return sorted(int(d.split("=")[1]) for d in os.listdir(base) if d.startswith("v=") and _exists(f"{base}/{d}"))
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        earlier = [v for v in committed() if v < batch_id]
+        earlier = [v for v in _mirror_versions(spark, mirror_dir) if v < batch_id]
         current = spark.read.parquet(f"{mirror_dir}/v={earlier[-1]}") if earlier else snapshot
         actions = RC.mirror_actions(current, R.rule_change_log(batch))
         RC.mirror_table(actions).write.mode("overwrite").parquet(f"{mirror_dir}/v={batch_id}")
@@ -174,12 +172,7 @@ def start_rule_mirror(
 
 def read_rule_mirror(spark: SparkSession, snapshot: DataFrame, mirror_dir: str) -> DataFrame:
     """The latest committed mirror version (the snapshot when no batch has run)."""
-    base = mirror_dir.removeprefix("file:")
-    versions = (
-        sorted(int(d.split("=")[1]) for d in os.listdir(base) if d.startswith("v=") and _exists(f"{base}/{d}"))
-        if os.path.isdir(base)
-        else []
-    )
+    versions = _mirror_versions(spark, mirror_dir)
     return spark.read.parquet(f"{mirror_dir}/v={versions[-1]}") if versions else snapshot
 
 
@@ -210,7 +203,7 @@ def start_rule_alerts(
 ) -> StreamingQuery:
     """Alerts for the snapshot (once), then for each change record as it arrives."""
     target = f"{out_dir}/snapshot"
-    if not _exists(target):
+    if not _exists(snapshot.sparkSession, target):
         snap = snapshot.where(F.col("event_name").isNotNull()).select(
             F.lit(0).cast("bigint").alias("seq"), "event_name", "ta_format"
         )
@@ -285,8 +278,9 @@ def start_dedupe_events(
         ms = pdf["kafka_ts"].astype("int64") // 1_000_000
         keep = []
         for t in ms:
-            keep.append(last is None or t - last > horizon_ms)
-            last = t
+            # Batches may bring older records later; only a copy within the horizon is a retry.
+            keep.append(last is None or abs(t - last) > horizon_ms)
+            last = t if last is None else max(last, t)
         state.update((int(last),))
         state.setTimeoutTimestamp(int(last) + max(horizon_ms, lateness_ms))
         kept = pdf[keep]
@@ -314,15 +308,17 @@ def start_route_counts_hourly(
 ) -> StreamingQuery:
     """Per-route hourly counts by event time, each hour closed once the watermark passes it.
 
-    Events later than ``lateness`` behind the newest event time are dropped.
+    Events later than ``lateness`` behind the newest event time are dropped, as
+    are those whose client time lies more than a day after their arrival.
     Distinct accounts are a HyperLogLog++ estimate, the mergeable form that
     streaming state allows.
     """
     parsed = RS.parse_events(events, opts).where(F.col("is_object") & F.col("route").isNotNull())
     instant = C.event_instant_ms(RS.field_value(F.lit("_time")), opts) - F.lit(opts.shift_ms)
     account = J.variant_text(J.lookup(F.col("fk"), F.col("fv"), F.lit("_accountid")))
-    rows = parsed.select("route", F.timestamp_millis(instant).alias("event_ts"), account.alias("account")).where(
-        F.col("event_ts").isNotNull()
+    rows = parsed.select("route", "kafka_ts", F.timestamp_millis(instant).alias("event_ts"), account.alias("account")).where(
+        # One client clock set far ahead must not close the hours of all others.
+        F.col("event_ts") <= F.col("kafka_ts") + F.expr("interval 1 day")
     )
     counts = (
         rows.withWatermark("event_ts", lateness)

@@ -30,7 +30,6 @@ def kafka_event_stream(
         .option("kafka.bootstrap.servers", brokers)
         .option("subscribe", topic)
         .option("startingOffsets", starting)
-        .option("failOnDataLoss", "false")
     )
     if group:
         reader = reader.option("kafka.group.id", group)
