@@ -4,19 +4,27 @@ from __future__ import annotations
 
 import tempfile
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
-def saved(df: DataFrame) -> DataFrame:
-    """``df`` computed once and kept in the folder that ``spark.checkpoint.dir`` names.
+def shared_folder(spark: SparkSession) -> str:
+    """The folder for intermediate tables below the one that ``spark.checkpoint.dir`` names.
 
-    Every executor can read that folder, so losing one repeats no earlier
-    work.  Only a session that runs on one machine may leave the setting out;
-    it then gets a temporary folder.
+    Only a session that runs on one machine may leave the setting out; it then
+    gets a temporary folder.
     """
-    context = df.sparkSession.sparkContext
+    context = spark.sparkContext
     if not context.getCheckpointDir():
         if not context.master.split("[")[0] == "local":
             raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="trackshape-"))
+    return context.getCheckpointDir()
+
+
+def saved(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the shared folder.
+
+    Every executor can read it there, so losing one repeats no earlier work.
+    """
+    shared_folder(df.sparkSession)
     return df.checkpoint(eager=True)
