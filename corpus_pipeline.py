@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackshape.llm.decontamination import leaked_items
+from trackshape.llm.lineage import shared_folder
 from trackshape.llm.mixing import mix_sources, word_count
 from trackshape.llm.near_duplicates import link_near_duplicates
 from trackshape.llm.personal_data import find_personal_data, redact
@@ -65,8 +66,7 @@ STAGES = [
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
     """All stages over ``documents`` of ``folder``."""
-    shared = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir")
-    work = f"{shared.rstrip('/')}/corpus-{uuid.uuid4().hex}"
+    work = f"{shared_folder(spark)}/corpus-{uuid.uuid4().hex}"
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     for number, (_, stage) in enumerate(STAGES):
         stage(spark, docs, folder).write.parquet(f"{work}/{number}")
