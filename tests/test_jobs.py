@@ -1,5 +1,6 @@
 """Batch jobs that write output, settings of the live job, and storage checks."""
 
+import json
 import os
 
 from pyspark.sql import functions as F
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 from trackshape import cli
 from trackshape.operators.sizing import matching_paths, path_exists
 from trackshape.plans import jobs
+from trackshape.sources import tables as T
 
 
 def test_rerun_of_a_window_keeps_other_rows_of_its_date(spark, small_dir, tmp_path):
@@ -22,6 +24,64 @@ def test_rerun_of_a_window_keeps_other_rows_of_its_date(spark, small_dir, tmp_pa
     assert len(whole) > 5 and rows() == whole
 
 
+def test_rerun_that_finds_nothing_empties_its_window_only(spark, small_dir, tmp_path):
+    out = str(tmp_path / "out")
+    start, end = "2026-03-03 16:00:00", "2026-03-05 16:00:00"
+    jobs.write_backfill(jobs.backfill_outcome(spark, small_dir, start, end), out, start, end)
+    first_day, noon = ("2026-03-03 16:00:00", "2026-03-04 16:00:00"), "2026-03-05 04:00:00"
+    before = [spark.read.parquet(f"{out}/{kind}").where(F.col("kafka_ts") >= noon).count() for kind in ("tracks", "rejects")]
+    nothing = jobs.backfill_outcome(spark, small_dir, end, start)
+    jobs.write_backfill(nothing, out, *first_day)
+    jobs.write_backfill(nothing, out, first_day[1], noon)
+    after = [spark.read.parquet(f"{out}/{kind}") for kind in ("tracks", "rejects")]
+    assert before[0] > 0 and [rows.count() for rows in after] == before
+    assert all(rows.where(F.col("kafka_ts") < noon).isEmpty() for rows in after)
+
+
+def test_purged_accounts_leave_both_outputs_and_nothing_else_does(spark, small_dir, tmp_path):
+    out, account = str(tmp_path / "out"), "3_9000001"
+    jobs.write_backfill(jobs.backfill_outcome(spark, small_dir), out)
+
+    def stored():
+        return {
+            (kind, r["kafka_partition"], r["kafka_offset"]): r["value"]
+            for kind in ("tracks", "rejects") for r in spark.read.parquet(f"{out}/{kind}").collect()
+        }
+
+    owned = set()
+    for r in T.read_raw_events(spark, small_dir).collect():
+        try:
+            body = json.loads(r["value"])
+        except (TypeError, ValueError):
+            body = None
+        if account in (r["msg_key"], body.get("_accountid") if isinstance(body, dict) else None):
+            owned.add((r["kafka_partition"], r["kafka_offset"]))
+    whole = stored()
+    report = jobs.remove_accounts(spark, out, [account]).collect()
+    assert stored() == {key: value for key, value in whole.items() if key[1:] not in owned}
+    assert sum(r["tracks_removed"] + r["rejects_removed"] for r in report) == len(owned) > 10
+    assert sum(sum(r[1:]) for r in report) == len(whole)
+    again = jobs.remove_accounts(spark, out, [account]).collect()
+    assert sum(r["tracks_removed"] + r["rejects_removed"] for r in again) == 0
+
+
+def test_corrections_turn_the_backfill_into_current_records(spark, small_dir):
+    def records(rows, *columns):
+        return {(r[0], r[1]): [c and json.loads(c) for c in r[2:]] for r in rows.select("kafka_partition", "kafka_offset", *columns).collect()}
+
+    past = records(jobs.backfill_track_records(spark, small_dir), "value")
+    current = records(jobs.reformat_events(spark, small_dir), "value")
+    wanted = {}
+    for key in past.keys() | current.keys():
+        pair = past.get(key, [None])[0], current.get(key, [None])[0]
+        if pair[0] != pair[1]:
+            wanted[key] = [*pair]
+    rows = jobs.restate_track_history(spark, small_dir)
+    assert records(rows, "old_value", "new_value") == wanted and len(wanted) > 5
+    labels = {(r["old_value"] is None, r["new_value"] is None, r["change"]) for r in rows.collect()}
+    assert labels <= {(True, False, "add"), (False, True, "withdraw"), (False, False, "replace")}
+
+
 def test_typed_columns_hold_the_values_of_the_record(spark, small_dir):
     typed = jobs.typed_track_columns(spark, small_dir)
     targets = [c for c in typed.columns if c not in ("kafka_partition", "kafka_offset")]

@@ -2,10 +2,9 @@
 
 import datetime as dt
 import json
-import os
-import tempfile
 
-from pyspark.sql import functions as F
+import pytest
+from pyspark.errors import StreamingQueryException
 
 from trackshape.plans import jobs, streams
 from trackshape.streaming import jobs as SJ
@@ -23,10 +22,21 @@ def test_live_stream_equals_asof_backfill(spark, small_dir):
     assert got == want
 
 
-def test_resume_loses_nothing(spark, small_dir):
-    resumed = streams.stream_resume(spark, small_dir).distinct()
-    live = streams.stream_live_rules(spark, small_dir)
-    assert resumed.exceptAll(live).count() == 0 and live.exceptAll(resumed).count() == 0
+def test_a_batch_that_fails_after_writing_is_repeated_under_the_same_rules(spark, small_dir, tmp_path):
+    log_dir, out, ckpt = streams.run_rule_log(spark, small_dir, str(tmp_path)), str(tmp_path / "out"), str(tmp_path / "ckpt-live")
+    events = SS.file_event_stream(spark, f"{small_dir}/raw_events.parquet")
+
+    def broken(tracks):
+        raise RuntimeError("the output topic is gone")
+
+    with pytest.raises(StreamingQueryException):
+        SJ.start_live_rules(events, log_dir, out, ckpt, None, sink=broken).awaitTermination()
+    first = SJ.read_live_output(spark, out).collect()
+    # A rule edit that reaches the log between the failure and the restart; made up for the test.
+    late = "0 as source_id, 'c' as op, event_name, '{}' as ta_format, timestamp'2026-03-01' as arrived_at"
+    SJ.read_rule_log(spark, log_dir).selectExpr("9999999L as seq", late).distinct().write.mode("append").parquet(f"{log_dir}/snapshot")
+    SJ.start_live_rules(events, log_dir, out, ckpt, None).awaitTermination()
+    assert sorted(SJ.read_live_output(spark, out).collect()) == sorted(first) and first
 
 
 def brute_force_dedupe(rows, horizon_ms):
@@ -42,7 +52,7 @@ def brute_force_dedupe(rows, horizon_ms):
     return sorted(kept)
 
 
-def test_dedupe_stream_matches_brute_force(spark):
+def test_dedupe_stream_matches_brute_force_over_several_batches(spark, tmp_path):
     # Made-up retries: ids repeating at various gaps, plus records without a text id.
     gaps = [0, 5, 12, 20, 21, 40, 41, 75]
     rows = []
@@ -52,14 +62,17 @@ def test_dedupe_stream_matches_brute_force(spark):
             rows.append((i % 2, len(rows), T0 + dt.timedelta(minutes=minute), body, keyid))
     rows.append((0, len(rows), T0, '{"_keyid":7}', None))
     rows.append((1, len(rows), T0, "not json", None))
-    work = tempfile.mkdtemp(prefix="dedupe-", dir=spark.sparkContext.getCheckpointDir().removeprefix("file:"))
-    df = spark.createDataFrame(
-        [(p, o, ts, None, v) for p, o, ts, v, _ in rows],
-        "kafka_partition int, kafka_offset bigint, kafka_ts timestamp, msg_key string, value string",
-    )
-    df.write.parquet(f"{work}/in")
-    for q in SJ.start_dedupe_events(SS.file_event_stream(spark, f"{work}/in"), f"{work}/out", f"{work}/ckpt"):
-        q.awaitTermination()
-    out = spark.read.parquet(f"{work}/out/with_id").unionByName(spark.read.parquet(f"{work}/out/without_id"))
-    got = sorted((r[0], r[1]) for r in out.collect())
-    assert got == brute_force_dedupe([(p, o, ts, k) for p, o, ts, _, k in rows], 600_000)
+    schema = "kafka_partition int, kafka_offset bigint, kafka_ts timestamp, msg_key string, value string"
+
+    def deliver(some):
+        spark.createDataFrame([(p, o, ts, None, v) for p, o, ts, v, _ in some], schema).write.mode("append").parquet(f"{tmp_path}/in")
+        events = SS.file_event_stream(spark, f"{tmp_path}/in")
+        SJ.start_dedupe_events(events, f"{tmp_path}/out", f"{tmp_path}/ckpt").awaitTermination()
+
+    for i in range(0, len(rows), 5):
+        deliver(rows[i : i + 5])
+    # A lagging partition delivers a record that lies more than the horizon after the one before it, and a retry of it.
+    late = [(2, 100 + i, T0 + dt.timedelta(minutes=m), json.dumps({"_keyid": "k1"}), "k1") for i, m in enumerate((55, 58))]
+    deliver(late)
+    got = sorted((r[0], r[1]) for r in spark.read.parquet(f"{tmp_path}/out/kept").select("kafka_partition", "kafka_offset").collect())
+    assert got == brute_force_dedupe([(p, o, ts, k) for p, o, ts, _, k in rows + late], 600_000)

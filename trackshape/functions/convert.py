@@ -111,7 +111,7 @@ def cast_number(x: Value) -> Converted:
 # ---------------------------------------------------------------- booleans
 
 TRUE_TEXT = ("1", "Y", "T", "y", "t")
-FALSE_TEXT = ("0", "N", "F", "n", "f", "")
+FALSE_TEXT = ("0", "N", "F", "n", "f", "", "null", "NULL")
 INTEGER_PART_ONE = r"^1(\.[0-9]*)?$"
 
 
@@ -119,7 +119,7 @@ def boolean_value(x: Value) -> Column:
     """Boolean of a value; NULL only when the value is rejected.
 
     JSON true and false; a number is true only when its integer part is 1;
-    text ``true``/``false`` in any case, ``1``/``Y``/``T`` and ``0``/``N``/``F``/``''``.
+    text ``true``/``false`` in any case, ``1``/``Y``/``T`` and ``0``/``N``/``F``/``''``/``null``/``NULL``.
     Missing and JSON null give false.  Any other text, objects and arrays are rejected.
     """
     lower = F.lower(x.text)

@@ -12,6 +12,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 FIELDS_SCHEMA = "map<string,variant>"
+#: Integers of more digits than a variant holds exactly.
+LONG_INTEGER = "[0-9]{39}"
 
 
 def is_json_object(text: Column) -> Column:
@@ -31,6 +33,14 @@ def parse_fields(text: Column) -> Column:
     return F.from_json(text, FIELDS_SCHEMA)
 
 
+def long_number_texts(text: Column) -> Column:
+    """Value texts of a JSON object, last first, when it holds an integer too long for a variant; else NULL.
+
+    They keep every digit, which the variant of such a number does not.
+    """
+    return F.when(F.regexp_like(text, F.lit(LONG_INTEGER)), last_values(F.from_json(text, "map<string,string>")))
+
+
 def last_keys(fields: Column) -> Column:
     """Keys of a parsed object, last first."""
     return F.reverse(F.map_keys(fields))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from trackshape.functions import convert as C
 from trackshape.functions import json as J
-from trackshape.operators.reshape import RECORD_KEY, field_value, parse_events
+from trackshape.operators.reshape import RECORD_KEY, field_value, member_text, parse_events
 from trackshape.settings import DEFAULT_OPTIONS, ReshapeOptions
 
 
@@ -52,7 +52,7 @@ def extract_event_fields(events: DataFrame) -> DataFrame:
         *RECORD_KEY,
         "field",
         J.json_kind(F.col("v")).alias("json_type"),
-        J.variant_text(F.col("v")).alias("value_text"),
+        member_text(F.col("v"), F.col("field")).alias("value_text"),
     )
 
 

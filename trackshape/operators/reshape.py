@@ -33,8 +33,10 @@ def filter_json_objects(raw: DataFrame) -> DataFrame:
 
 
 def parse_events(raw: DataFrame, opts: ReshapeOptions = DEFAULT_OPTIONS) -> DataFrame:
-    """Add ``is_object``, ``fk``/``fv`` (members, last first), ``raw_name`` and ``route``.
+    """Add ``is_object``, ``fk``/``fv`` (members, last first), ``ft``, ``raw_name`` and ``route``.
 
+    ``ft`` holds the members' texts where a record has integers too long for a
+    variant (see :func:`member_text`), else NULL.
     ``raw_name`` is the name field as text (NULL when missing or JSON null);
     ``route`` maps the raw reminder names to their shared rule name.
     """
@@ -44,11 +46,17 @@ def parse_events(raw: DataFrame, opts: ReshapeOptions = DEFAULT_OPTIONS) -> Data
     )
     keyed = parsed.withColumn("fk", J.last_keys(F.col("_fields"))).withColumn(
         "fv", J.last_values(F.col("_fields"))
-    ).drop("_fields")
+    ).withColumn("ft", F.when(F.col("is_object"), J.long_number_texts(F.col("value")))).drop("_fields")
     name = J.variant_text(J.lookup(F.col("fk"), F.col("fv"), F.lit(opts.name_field)))
     return keyed.withColumn("raw_name", name).withColumn("route", C.alias_route(F.col("raw_name"), opts))
 
 
+def member_text(v: Column, name: Column) -> Column:
+    """Text of member ``name`` with the variant ``v``; an integer keeps all its digits."""
+    digits = F.when(F.col("ft").isNotNull() & (J.json_kind(v) == "number"), J.lookup(F.col("fk"), F.col("ft"), name))
+    return F.when(F.regexp_like(digits, F.lit(r"^-?[0-9]+\z")), digits).otherwise(J.variant_text(v))
+
+
 def field_value(name: Column) -> C.Value:
     """A top-level member of a parsed event, by (possibly computed) name."""
     return C.Value.of(J.lookup(F.col("fk"), F.col("fv"), name))
@@ -91,18 +99,11 @@ def attach_rules(events: DataFrame, rule_specs: DataFrame) -> DataFrame:
     version whose interval holds its arrival time ``kafka_ts``.
     """
     specs = broadcast_if_bounded(rule_specs)
-    cond = events["route"] == specs["rule_name"]
+    cond = F.col("route") == F.col("rule_name")
     if "valid_from" in rule_specs.columns:
-        ts = events["kafka_ts"]
-        cond = (
-            cond
-            & (specs["valid_from"].isNull() | (specs["valid_from"] <= ts))
-            & (specs["valid_to"].isNull() | (ts < specs["valid_to"]))
-        )
-        specs_cols = [specs["ta_format"], specs["rule_seq"], specs["rule_ok"], specs["specs"]]
-    else:
-        specs_cols = [specs["ta_format"], specs["rule_seq"], specs["rule_ok"], specs["specs"]]
-    return events.join(specs, cond, "left").select(events["*"], *specs_cols)
+        started = F.col("valid_from").isNull() | (F.col("valid_from") <= F.col("kafka_ts"))
+        cond = cond & started & (F.col("valid_to").isNull() | (F.col("kafka_ts") < F.col("valid_to")))
+    return events.join(specs, cond, "left").select(*events.columns, "ta_format", "rule_seq", "rule_ok", "specs")
 
 
 # ---------------------------------------------------------------- conversion
@@ -115,7 +116,7 @@ def _with_value(s: Column) -> Column:
 
 
 def _with_kind(s: Column) -> Column:
-    return s.withField("kind", J.json_kind(s["v"])).withField("text", J.variant_text(s["v"]))
+    return s.withField("kind", J.json_kind(s["v"])).withField("text", member_text(s["v"], s["source"]))
 
 
 def _value(s: Column) -> C.Value:
@@ -295,13 +296,13 @@ def reshape_events(
     return reshape_parsed(attach_rules(parsed, rule_specs), opts)
 
 
-def track_records(outcome: DataFrame) -> DataFrame:
-    """Emitted track records: kafka_partition, kafka_offset, route, value."""
-    return outcome.where(F.col("reason").isNull()).select(*RECORD_KEY, "route", F.col("track").alias("value"))
+def track_records(outcome: DataFrame, *more: str) -> DataFrame:
+    """Emitted track records: kafka_partition, kafka_offset, route, value, and ``more`` columns."""
+    return outcome.where(F.col("reason").isNull()).select(*RECORD_KEY, "route", F.col("track").alias("value"), *more)
 
 
-def rejected_records(outcome: DataFrame) -> DataFrame:
-    """Records that yield no track record, with the first reason that applies and the raw text for replay."""
+def rejected_records(outcome: DataFrame, *more: str) -> DataFrame:
+    """Records that yield no track record, with the first reason that applies, the raw text for replay and ``more`` columns."""
     return outcome.where(F.col("reason").isNotNull()).select(
         *RECORD_KEY,
         "reason",
@@ -309,4 +310,5 @@ def rejected_records(outcome: DataFrame) -> DataFrame:
         F.when(~F.col("reason").isin("not_object", "no_route"), F.col("route")).alias("route"),
         "kafka_ts",
         "value",
+        *more,
     )

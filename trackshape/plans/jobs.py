@@ -7,7 +7,9 @@ at the end shuffle, and then only their small partial aggregates.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackshape.functions import json as J
@@ -115,7 +117,7 @@ def nest_fields(spark: SparkSession, data_dir: str, opts: ReshapeOptions = DEFAU
     from trackshape.functions import convert as C
 
     rows = joined.withColumn("_direction", C.change_direction(old, new, opts)).select(
-        *KEY, "fk", "fv", "_direction", F.explode("nested_specs").alias("s")
+        *KEY, "fk", "fv", "ft", "_direction", F.explode("nested_specs").alias("s")
     )
     typed = F.filter(F.col("s.nested"), lambda n: n["type"].isin("String", "Number", "Boolean", "CHANGETYPE"))
     subs = rows.withColumn("subs", F.when(F.col("s.nested_ok"), RS._nested_subs(typed)))
@@ -147,35 +149,84 @@ def backfill_outcome(
     return outcome.withColumn("event_date", F.date_from_unix_date(F.floor(local_ms / F.lit(86_400_000)).cast("int")))
 
 
-def _with_rows_outside(rows: DataFrame, folder: str, start: str | None, end: str | None) -> DataFrame:
-    """``rows`` of a window and the rows that ``folder`` holds from outside it on the same dates."""
-    spark = rows.sparkSession
-    if not matching_paths(spark, f"{folder}/event_date=*"):
-        return rows
-    before = F.col("kafka_ts") < F.lit(start).cast("timestamp") if start is not None else F.lit(False)
-    after = F.col("kafka_ts") >= F.lit(end).cast("timestamp") if end is not None else F.lit(False)
-    old = spark.read.schema(rows.schema).parquet(folder).where(before | after)
-    return rows.unionByName(old.join(rows.select("event_date").distinct(), "event_date", "left_semi"))
+def _in_window(start: str | None, end: str | None) -> Column:
+    after = F.col("kafka_ts") >= F.lit(start).cast("timestamp") if start is not None else F.lit(True)
+    before = F.col("kafka_ts") < F.lit(end).cast("timestamp") if end is not None else F.lit(True)
+    return after & before
+
+
+def _dates(rows: DataFrame) -> set:
+    """Distinct dates of ``rows``: a handful of calendar days, however many rows there are."""
+    return {r[0] for r in rows.select("event_date").distinct().collect()}
+
+
+def _replace_dates(rows: DataFrame, folder: str, emptied: set) -> None:
+    """Put ``rows`` in place of what ``folder`` holds for their dates, and nothing in place of the ``emptied`` dates."""
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("event_date").parquet(folder)
+    nothing = rows.sparkSession.createDataFrame([], rows.drop("event_date").schema)
+    for date in sorted(emptied):
+        nothing.write.mode("overwrite").parquet(f"{folder}/event_date={date}")
 
 
 def write_backfill(outcome: DataFrame, out_dir: str, start: str | None = None, end: str | None = None) -> None:
     """Write track records and rejects of the window ``[start, end)`` to folders by ``event_date``.
 
-    Rerunning a window replaces its own rows; rows of other windows stay, also
-    those of the same date.  A date on which a rerun gives no rows at all keeps
-    what it had.
+    Rerunning a window replaces exactly its own rows; rows of other windows
+    stay, also those of the same date.  Both outputs keep the record's key and
+    account, so that the records of an account can be found again.
     """
-    outcome = outcome.select(*KEY, "event_date", "route", "track", "reason", "target", "rule_seq", "kafka_ts", "value").persist()
-    tracks = outcome.where(F.col("reason").isNull()).select(*KEY, "event_date", "kafka_ts", "route", F.col("track").alias("value"))
-    rejects = outcome.where(F.col("reason").isNotNull()).select(
-        *KEY, "event_date", "reason", "target", "rule_seq", "kafka_ts", "value"
-    )
+    account = F.when(F.col("is_object"), RS.field_value(F.lit("_accountid")).text)
+    outcome = outcome.withColumn("account", account).select(
+        *KEY, "event_date", "route", "track", "reason", "target", "rule_seq", "kafka_ts", "msg_key", "account", "value"
+    ).persist()
+    owner = ("kafka_ts", "msg_key", "account")
+    tracks = outcome.where(F.col("reason").isNull()).select(*KEY, "event_date", *owner, "route", F.col("track").alias("value"))
+    rejects = outcome.where(F.col("reason").isNotNull()).select(*KEY, "event_date", *owner, "reason", "target", "rule_seq", "value")
+    spark = outcome.sparkSession
     for rows, folder in ((tracks, f"{out_dir}/tracks"), (rejects, f"{out_dir}/rejects")):
-        whole = _with_rows_outside(rows, folder, start, end)
-        whole.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("event_date").parquet(folder)
+        emptied = set()
+        if matching_paths(spark, f"{folder}/event_date=*"):
+            old = spark.read.schema(rows.schema).parquet(folder)
+            replaced = _dates(old.where(_in_window(start, end)))
+            new = _dates(rows)
+            others = old.where(~_in_window(start, end) & F.col("event_date").isin(*(replaced | new)))
+            emptied = replaced - new - _dates(others)
+            rows = rows.unionByName(others)
+        _replace_dates(rows, folder, emptied)
     outcome.unpersist()
 
 
+def remove_accounts(spark: SparkSession, out_dir: str, accounts: Sequence[str]) -> DataFrame:
+    """Remove all records of ``accounts`` from the outputs of :func:`write_backfill`.
+
+    A record belongs to an account when its key or its account id equals it.
+    Only dates that hold such records are written anew.  Returns, for every
+    date, how many track records and rejects were removed and kept.
+    """
+    listed = F.coalesce(F.col("msg_key").isin(*accounts), F.lit(False)) | F.coalesce(F.col("account").isin(*accounts), F.lit(False))
+    counts = {}
+    for kind in ("tracks", "rejects"):
+        folder = f"{out_dir}/{kind}"
+        stored = spark.read.parquet(folder)
+        for date, removed, kept in stored.groupBy("event_date").agg(F.count_if(listed), F.count_if(~listed)).collect():
+            counts.setdefault(date, {})[kind] = (removed, kept)
+        touched = {date: c[kind] for date, c in counts.items() if c.get(kind, (0, 0))[0]}
+        if touched:
+            rest = stored.where(~listed & F.col("event_date").isin(*touched))
+            _replace_dates(rest, folder, {date for date, (_, kept) in touched.items() if not kept})
+    rows = [(date, *(c.get(kind, (0, 0))[i] for i in (0, 1) for kind in ("tracks", "rejects"))) for date, c in counts.items()]
+    return spark.createDataFrame(
+        rows, "event_date date, tracks_removed bigint, rejects_removed bigint, tracks_kept bigint, rejects_kept bigint"
+    )
+
+
+def purge_accounts(spark: SparkSession, data_dir: str, accounts: Sequence[str] = ("3_9000001",)) -> DataFrame:
+    """Backfill all records, then remove those of some accounts (by default the load-test account) from the output."""
+    out_dir = new_work_dir(spark, "purge")
+    write_backfill(backfill_outcome(spark, data_dir), out_dir)
+    return remove_accounts(spark, out_dir, accounts)
+
+
 def backfill_track_records(
     spark: SparkSession, data_dir: str, start: str | None = None, end: str | None = None,
     opts: ReshapeOptions = DEFAULT_OPTIONS,
@@ -214,6 +265,35 @@ def reprocess_rejects(spark: SparkSession, data_dir: str, opts: ReshapeOptions =
     return RS.track_records(now)
 
 
+def track_corrections(raw: DataFrame, snapshot: DataFrame, binlog: DataFrame, opts: ReshapeOptions = DEFAULT_OPTIONS) -> DataFrame:
+    """Records whose track record under the current rules differs from the one under the rule at arrival.
+
+    ``change`` says what to do downstream: ``add``, ``replace`` or ``withdraw``.
+    Records whose rule text has not changed are left out before any
+    conversion; the others are converted twice in one pass, without a shuffle.
+    """
+    emitted = F.when(F.col("reason").isNull(), F.col("track"))
+    events = RS.parse_events(raw, opts).where(F.col("is_object") & F.col("route").isNotNull())
+    current = RS.current_rule_specs(snapshot, binlog, opts)
+    now = broadcast_if_bounded(current.select(F.col("rule_name").alias("_name"), F.col("ta_format").alias("_text")))
+    then = RS.attach_rules(events, RS.versioned_rule_specs(snapshot, binlog, opts))
+    edited = then.join(now, F.col("route") == F.col("_name"), "left").where(~F.equal_null("ta_format", "_text"))
+    before = RS.reshape_parsed(edited, opts).select(*[F.col(c) for c in events.columns], emitted.alias("old_value"))
+    after = RS.reshape_parsed(RS.attach_rules(before, current), opts).select(
+        *KEY, "route", "old_value", emitted.alias("new_value")
+    )
+    same = F.equal_null(F.to_json(F.parse_json("old_value")), F.to_json(F.parse_json("new_value")))
+    change = F.when(F.col("old_value").isNull(), "add").when(F.col("new_value").isNull(), "withdraw").otherwise("replace")
+    return after.where(~same).select(*KEY, "route", change.alias("change"), "old_value", "new_value")
+
+
+def restate_track_history(spark: SparkSession, data_dir: str, opts: ReshapeOptions = DEFAULT_OPTIONS) -> DataFrame:
+    """Write the corrections that bring past track records to the current rules, and return them."""
+    out_dir = new_work_dir(spark, "corrections")
+    track_corrections(*_inputs(spark, data_dir), opts).write.parquet(f"{out_dir}/corrections")
+    return spark.read.parquet(f"{out_dir}/corrections")
+
+
 def preview_rule_change(
     spark: SparkSession, data_dir: str, route: str | None = None, candidate: str | None = None,
     opts: ReshapeOptions = DEFAULT_OPTIONS,

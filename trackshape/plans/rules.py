@@ -83,19 +83,42 @@ def rule_lint(spark: SparkSession, data_dir: str, opts: ReshapeOptions = DEFAULT
     return RC.lint_rules(latest, opts).select("event_name", "target", "issue")
 
 
-def rule_alerts(snapshot: DataFrame, binlog: DataFrame, opts: ReshapeOptions = DEFAULT_OPTIONS) -> DataFrame:
-    """Alerts per rule change: lint findings, and ``rule_cleared`` when a change sets the rule to NULL."""
-    changes = R.rule_changes(snapshot, binlog).select("seq", "event_name", "ta_format")
-    cleared = changes.where(F.col("ta_format").isNull()).select(
-        "seq", "event_name", F.lit(None).cast("string").alias("target"), F.lit("rule_cleared").alias("issue")
+def shadowed_rule_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rule-table rows whose text is not the one in use for their event name, with the row and change that is."""
+    snapshot, binlog = _rules(spark, data_dir)
+    changes = R.rule_change_log(binlog).where(F.col("after").isNotNull() & F.col("event_name").isNotNull())
+    written = snapshot.where(F.col("event_name").isNotNull()).select(
+        "event_name", F.col("id").alias("live_id"), F.lit(0).cast("bigint").alias("seq"), "ta_format"
+    ).unionByName(changes.select("event_name", F.col("after.id").alias("live_id"), "seq", "ta_format"))
+    live = written.groupBy(F.col("event_name").alias("_name")).agg(
+        F.max_by(F.struct("live_id", "seq", "ta_format"), F.struct("seq", "live_id")).alias("live")
     )
-    found = RC.lint_rules(changes, opts).select("seq", "event_name", "target", "issue")
-    return found.unionByName(cleared).dropDuplicates(["seq", "event_name", "target", "issue"])
+    table = mirror_rule_table(spark, data_dir).where(F.col("event_name").isNotNull())
+    shadowed = table.join(live, F.col("event_name") == F.col("_name")).where(~F.equal_null("ta_format", "live.ta_format"))
+    return shadowed.select("id", "event_name", "live.live_id", F.col("live.seq").alias("live_seq"))
+
+
+def rules_from_listed_tables(
+    spark: SparkSession, data_dir: str,
+    databases: str = "app_demo01,app_demo02", tables: str = "app_demo01.event_mapping,app_demo02.event_mapping",
+) -> DataFrame:
+    """Current rules from all rule tables that both lists name, with the database of each rule's last change.
 
+    Every app keeps its rules in the table ``event_mapping`` of a database named by ``app_id``.
+    """
+    from trackshape.cli import rule_tables
 
-def stream_rule_alerts_batch(spark: SparkSession, data_dir: str, opts: ReshapeOptions = DEFAULT_OPTIONS) -> DataFrame:
-    """All alerts the change feed raises, computed over the whole log at once."""
-    return rule_alerts(*_rules(spark, data_dir), opts)
+    snapshot, binlog = _rules(spark, data_dir)
+    known = {d.strip() for d in databases.split(",")}
+    listed = [db for db, table in rule_tables({"mysql.databaseList": databases, "mysql.tableList": tables})
+              if db in known and table == "event_mapping"]
+    after = R.parse_change_records(binlog).where(F.col("rec.after").isNotNull())
+    changes = snapshot.select(F.lit(0).cast("bigint").alias("seq"), "id", "event_name", "ta_format", "app_id").unionByName(
+        after.select("seq", "rec.after.id", "rec.after.event_name", "rec.after.ta_format", "rec.after.app_id")
+    )
+    mine = changes.where(F.col("app_id").isin(*listed) & F.col("event_name").isNotNull())
+    last = mine.groupBy("event_name").agg(F.max_by(F.struct("ta_format", "seq", "app_id"), F.struct("seq", "id")).alias("r"))
+    return last.select("event_name", "r.ta_format", F.col("r.seq").alias("last_seq"), F.col("r.app_id").alias("database"))
 
 
 def rule_change_diff(spark: SparkSession, data_dir: str) -> DataFrame:

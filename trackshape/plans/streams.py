@@ -114,9 +114,8 @@ def stream_dedupe_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records kept after dropping retries of the same event id within ten minutes."""
     prepare_session(spark)
     work = new_work_dir(spark, "dedupe")
-    for q in SJ.start_dedupe_events(_events(spark, data_dir), f"{work}/dedupe", f"{work}/ckpt"):
-        q.awaitTermination()
-    return spark.read.parquet(f"{work}/dedupe/with_id").unionByName(spark.read.parquet(f"{work}/dedupe/without_id"))
+    SJ.start_dedupe_events(_events(spark, data_dir), f"{work}/dedupe", f"{work}/ckpt").awaitTermination()
+    return spark.read.parquet(f"{work}/dedupe/kept").drop("batch")
 
 
 def stream_route_counts_hourly(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,8 @@ Rules are data.  :func:`start_rule_log` appends the snapshot (once) and every
 change record to a rule-log table; each micro-batch of :func:`start_live_rules`
 reads that log, takes for every event the rule version in force at its
 arrival, and converts it.  A rule edit therefore reaches the next batch
-without a restart, and a replayed batch gets the same versions again.
+without a restart.  The position read in the log is kept for each batch, so a
+replayed batch gets the same versions again.
 
 Outputs are written per batch id with overwrite, so a batch replayed after a
 failure replaces its own files: the track output is at least once end to end
@@ -14,11 +15,9 @@ under locations the caller passes (on a cluster, a shared folder).
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from trackshape.functions import convert as C
 from trackshape.functions import json as J
@@ -95,13 +94,21 @@ def read_rule_log(spark: SparkSession, log_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- live reshaping
 
 
+def rule_log_position(spark: SparkSession, log_dir: str, path: str) -> int:
+    """The last ``seq`` of the rule log that one batch uses, kept at ``path`` so that a replay uses the same."""
+    if not _exists(spark, path):
+        read_rule_log(spark, log_dir).agg(F.coalesce(F.max("seq"), F.lit(0)).alias("seq")).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path).first()["seq"]
+
+
 def live_batch(
-    spark: SparkSession, batch: DataFrame, log_dir: str, opts: ReshapeOptions = DEFAULT_OPTIONS
+    spark: SparkSession, batch: DataFrame, log_dir: str, last_seq: int, opts: ReshapeOptions = DEFAULT_OPTIONS
 ) -> DataFrame:
-    """Outcome of one micro-batch of events under the rule versions in the log right now."""
+    """Outcome of one micro-batch of events under the rule versions logged up to ``last_seq``."""
     from trackshape.sources.tables import spread
 
-    intervals = R.intervals_from_changes(R.changes_from_log(read_rule_log(spark, log_dir)))
+    log = read_rule_log(spark, log_dir).where(F.col("seq") <= last_seq)
+    intervals = R.intervals_from_changes(R.changes_from_log(log))
     return RS.reshape_events(spread(batch), RS.compile_intervals(intervals, opts), opts)
 
 
@@ -117,16 +124,20 @@ def start_live_rules(
     """Reshape an event stream continuously with the rules in the rule log.
 
     Each batch writes track records to ``out_dir/tracks/batch=<id>`` and
-    rejects (with reason and raw text, for replay) to ``out_dir/rejects/batch=<id>``.
+    rejects (with reason and raw text, for replay) to ``out_dir/rejects/batch=<id>``,
+    both with ``rule_seq``, the rule change they were judged under.
     ``sink``, when given, also receives each batch's track records (for
     example :func:`trackshape.streaming.sources.write_values` to a topic).
     """
 
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        outcome = live_batch(spark, batch, log_dir, opts).persist()
-        tracks = RS.track_records(outcome)
-        rejects = RS.rejected_records(outcome).withColumn("rule_seq", F.lit(None).cast("bigint"))
+        last_seq = rule_log_position(spark, log_dir, f"{out_dir}/rule_positions/batch={batch_id}")
+        outcome = live_batch(spark, batch, log_dir, last_seq, opts).select(
+            *RS.RECORD_KEY, "is_object", "route", "track", "reason", "target", "rule_seq", "kafka_ts", "value"
+        ).persist()
+        tracks = RS.track_records(outcome, "rule_seq")
+        rejects = RS.rejected_records(outcome, "rule_seq")
         tracks.write.mode("overwrite").parquet(f"{out_dir}/tracks/batch={batch_id}")
         rejects.write.mode("overwrite").parquet(f"{out_dir}/rejects/batch={batch_id}")
         if sink is not None:
@@ -240,66 +251,48 @@ def start_late_events(
     return _trigger(writer, trigger).start()
 
 
-DEDUPE_STATE = "last_ms long"
-DEDUPE_OUT = "kafka_partition int, kafka_offset bigint, keyid string, value string"
-
-
 def start_dedupe_events(
     events: DataFrame, out_dir: str, checkpoint: str, horizon_ms: int = 600_000, trigger: str | None = None,
     lateness_ms: int = 3_600_000,
-) -> list[StreamingQuery]:
-    """Drop producer retries by event id, remembering each id for ``horizon_ms``.
+) -> StreamingQuery:
+    """Drop producer retries by event id, remembering each id for a bounded time.
 
     A record is dropped when an earlier record with the same id arrived no
-    more than the horizon before it.  State per id holds the last arrival
-    time and expires with the event-time watermark, so it stays bounded by
-    the ids seen within one horizon.  Records without a text id pass through.
-    The watermark trails the newest arrival by ``lateness_ms`` (at least the
-    horizon), so records from a lagging partition are still judged.
+    more than the horizon before it.  Records without a text id are kept.
+    Kept records go to ``out_dir/kept/batch=<id>``.  Batch ``n`` compares its
+    records with each other and with the arrivals in ``out_dir/seen/batch=<n-1>``,
+    then writes the arrivals to remember for the next one: those at most the
+    horizon plus ``lateness_ms`` behind the newest.  A record from a partition
+    that lags further than that is kept.  A replayed batch reads the same
+    arrivals and replaces its own output.
     """
-    keyid_v = J.member(J.parse_fields(F.col("value")), F.lit("_keyid"))
-    keyed = events.withColumn(
-        "keyid",
-        F.when(J.is_json_object(F.col("value")) & (J.json_kind(keyid_v) == "string"), J.variant_text(keyid_v)),
-    )
-    delay = f"{max(horizon_ms, lateness_ms) // 1000} seconds"
-
-    def dedupe(key, pdfs, state):
-        if state.hasTimedOut:
-            state.remove()
-            return
-        last = state.get[0] if state.exists else None
-        out = []
-        for pdf in pdfs:
-            out.append(pdf)
-        if not out:
-            return
-        pdf = pd.concat(out).sort_values(["kafka_ts", "kafka_partition", "kafka_offset"])
-        ms = pdf["kafka_ts"].astype("int64") // 1_000_000
-        keep = []
-        for t in ms:
-            # Batches may bring older records later; only a copy within the horizon is a retry.
-            keep.append(last is None or abs(t - last) > horizon_ms)
-            last = t if last is None else max(last, t)
-        state.update((int(last),))
-        state.setTimeoutTimestamp(int(last) + max(horizon_ms, lateness_ms))
-        kept = pdf[keep]
-        yield kept[["kafka_partition", "kafka_offset", "keyid", "value"]]
-
-    with_id = keyed.where(F.col("keyid").isNotNull()).withWatermark("kafka_ts", delay)
-    deduped = with_id.groupBy("keyid").applyInPandasWithState(
-        dedupe, DEDUPE_OUT, DEDUPE_STATE, "append", GroupStateTimeout.EventTimeTimeout
-    )
-    passthrough = keyed.where(F.col("keyid").isNull()).select("kafka_partition", "kafka_offset", "keyid", "value")
-    q1 = (
-        deduped.writeStream.format("parquet").option("path", f"{out_dir}/with_id")
-        .option("checkpointLocation", f"{checkpoint}/with_id").outputMode("append")
-    )
-    q2 = (
-        passthrough.writeStream.format("parquet").option("path", f"{out_dir}/without_id")
-        .option("checkpointLocation", f"{checkpoint}/without_id")
-    )
-    return [_trigger(q1, trigger).start(), _trigger(q2, trigger).start()]
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        keyid_v = J.member(J.parse_fields(F.col("value")), F.lit("_keyid"))
+        keyid = F.when(J.is_json_object(F.col("value")) & (J.json_kind(keyid_v) == "string"), J.variant_text(keyid_v))
+        keyed = batch.select("kafka_partition", "kafka_offset", "kafka_ts", keyid.alias("keyid"), "value").persist()
+        arrivals = keyed.where(F.col("keyid").isNotNull()).withColumn("is_new", F.lit(True))
+        before = f"{out_dir}/seen/batch={batch_id - 1}"
+        if _exists(spark, before):
+            seen = spark.read.parquet(before).withColumn("is_new", F.lit(False))
+            arrivals = arrivals.unionByName(seen, allowMissingColumns=True)
+
+        last = F.lag("kafka_ts").over(Window.partitionBy("keyid").orderBy("kafka_ts", "kafka_partition", "kafka_offset"))
+        since_last = F.unix_millis("kafka_ts") - F.unix_millis(last)
+        first_copies = arrivals.withColumn("since_last", since_last).where(
+            F.col("is_new") & (F.col("since_last").isNull() | (F.col("since_last") > horizon_ms))
+        )
+        kept = first_copies.select(*keyed.columns).unionByName(keyed.where(F.col("keyid").isNull())).drop("kafka_ts")
+        kept.write.mode("overwrite").parquet(f"{out_dir}/kept/batch={batch_id}")
+
+        newest = arrivals.agg(F.max(F.unix_millis("kafka_ts"))).first()[0] or 0
+        remembered = arrivals.where(F.unix_millis("kafka_ts") >= newest - horizon_ms - lateness_ms)
+        remembered.drop("value", "is_new").write.mode("overwrite").parquet(f"{out_dir}/seen/batch={batch_id}")
+        keyed.unpersist()
+
+    writer = events.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
+    return _trigger(writer, trigger).start()
 
 
 def start_route_counts_hourly(
