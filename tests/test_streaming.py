@@ -33,8 +33,8 @@ def test_a_batch_that_fails_after_writing_is_repeated_under_the_same_rules(spark
         SJ.start_live_rules(events, log_dir, out, ckpt, None, sink=broken).awaitTermination()
     first = SJ.read_live_output(spark, out).collect()
     # A rule edit that reaches the log between the failure and the restart; made up for the test.
-    late = "0 as source_id, 'c' as op, event_name, '{}' as ta_format, timestamp'2026-03-01' as arrived_at"
-    SJ.read_rule_log(spark, log_dir).selectExpr("9999999L as seq", late).distinct().write.mode("append").parquet(f"{log_dir}/snapshot")
+    late = ["9999999L as seq", "0L as source_id", "'c' as op", "event_name", "'{}' as ta_format", "timestamp'2026-03-01' as arrived_at"]
+    SJ.read_rule_log(spark, log_dir).selectExpr(*late).distinct().write.mode("append").parquet(f"{log_dir}/snapshot")
     SJ.start_live_rules(events, log_dir, out, ckpt, None).awaitTermination()
     assert sorted(SJ.read_live_output(spark, out).collect()) == sorted(first) and first
 

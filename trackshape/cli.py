@@ -1,6 +1,7 @@
-"""Command-line entry: run the streaming job from one settings file.
+"""Command-line entry: run the streaming job, or one scheduled batch of it, from one settings file.
 
-Usage: ``spark-submit -m trackshape.cli SETTINGS`` (or ``python -m trackshape.cli SETTINGS``).
+Usage: ``spark-submit trackshape/cli.py [--once] SETTINGS`` (or ``python -m trackshape.cli [--once] SETTINGS``).
+With ``--once`` the records that arrived since the last such run are handled and their balance is printed.
 
 The settings file is a Java-style properties file with ten connection
 settings::
@@ -77,30 +78,25 @@ def file_mode(settings: dict) -> bool:
     return "events.path" in settings
 
 
-def run_job(spark: SparkSession, settings: dict, trigger: str | None = "60 seconds", wait: bool = True) -> str:
-    """Wire sources, the rule log, the live job and the sink; return the output folder.
-
-    Checkpoints keep offsets and the rule log, so a restart with the same
-    settings resumes where the last committed batch ended.
-    """
+def _wire(spark: SparkSession, settings: dict, name: str, starting: str) -> tuple:
+    """Events, rule table, its changes, state folder, output folder and sink of job ``name``."""
     from trackshape.operators.sizing import new_work_dir, prepare_session, shared_dir
     from trackshape.sources import tables as T
-    from trackshape.streaming import jobs as SJ
     from trackshape.streaming import sources as SS
 
     prepare_session(spark)
-    base = settings.get("checkpoint.dir") or f"{shared_dir(spark).rstrip('/')}/trackshape/track_job"
+    base = settings.get("checkpoint.dir") or f"{shared_dir(spark).rstrip('/')}/trackshape/{name}"
     if file_mode(settings):
         events = SS.file_event_stream(spark, settings["events.path"])
         snapshot = spark.read.parquet(settings["rules.snapshot.path"]).select(*T.SNAPSHOT_COLUMNS)
         changes = SS.file_change_stream(spark, settings["rules.changes.path"])
-        out_dir = settings.get("output.path") or new_work_dir(spark, "track_job_out")
+        out_dir = settings.get("output.path") or new_work_dir(spark, f"{name}_out")
 
         def sink(df: DataFrame) -> None:
             SS.write_values(df, f"{out_dir}/values")
     else:
         brokers = settings["kafka.brokers"]
-        events = SS.kafka_event_stream(spark, brokers, settings["kafka.topic"], settings["kafka.group"])
+        events = SS.kafka_event_stream(spark, brokers, settings["kafka.topic"], settings["kafka.group"], starting)
         url = f"jdbc:mysql://{settings['mysql.host']}:{settings['mysql.port']}"
         props = {"user": settings["mysql.username"], "password": settings["mysql.password"]}
         listed = rule_tables(settings)
@@ -114,6 +110,18 @@ def run_job(spark: SparkSession, settings: dict, trigger: str | None = "60 secon
         def sink(df: DataFrame) -> None:
             SS.write_values(df, out_topic, "kafka", {"kafka.bootstrap.servers": brokers})
 
+    return events, snapshot, changes, base, out_dir, sink
+
+
+def run_job(spark: SparkSession, settings: dict, trigger: str | None = "60 seconds", wait: bool = True) -> str:
+    """Wire sources, the rule log, the live job and the sink; return the output folder.
+
+    Checkpoints keep offsets and the rule log, so a restart with the same
+    settings resumes where the last committed batch ended.
+    """
+    from trackshape.streaming import jobs as SJ
+
+    events, snapshot, changes, base, out_dir, sink = _wire(spark, settings, "track_job", "latest")
     # Events start only when the rule log holds all changes that have arrived by now.
     SJ.start_rule_log(snapshot, changes, f"{base}/rule_log", f"{base}/ckpt/rule_log", None).awaitTermination()
     if trigger is not None:
@@ -124,17 +132,31 @@ def run_job(spark: SparkSession, settings: dict, trigger: str | None = "60 secon
     return out_dir
 
 
+def run_batch(spark: SparkSession, settings: dict) -> DataFrame:
+    """Handle all records that arrived since the last run, and return the balance of all runs."""
+    from trackshape.streaming import jobs as SJ
+
+    events, snapshot, changes, base, out_dir, sink = _wire(spark, settings, "track_batch", "earliest")
+    SJ.start_rule_log(snapshot, changes, f"{base}/rule_log", f"{base}/ckpt/rule_log").awaitTermination()
+    SJ.start_track_batch(events, f"{base}/rule_log", out_dir, f"{base}/ckpt/batch", sink=sink).awaitTermination()
+    return SJ.track_balance(spark, out_dir)
+
+
 def main(argv: list[str]) -> int:
-    if len(argv) != 1:
-        print("usage: trackshape.cli SETTINGS_FILE", file=sys.stderr)
+    once = argv[:1] == ["--once"]
+    if len(argv) != 1 + once:
+        print("usage: trackshape.cli [--once] SETTINGS_FILE", file=sys.stderr)
         return 2
-    settings = read_settings(argv[0])
+    settings = read_settings(argv[-1])
     missing = [k for k in REQUIRED if k not in settings] if not file_mode(settings) else []
     if missing:
         print(f"missing settings: {', '.join(missing)}", file=sys.stderr)
         return 2
     spark = SparkSession.builder.appName("trackshape-track-job").getOrCreate()
-    run_job(spark, settings)
+    if once:
+        run_batch(spark, settings).orderBy("kafka_partition").show(1000, truncate=False)
+    else:
+        run_job(spark, settings)
     return 0
 
 

@@ -67,8 +67,12 @@ def field_value(name: Column) -> C.Value:
 
 def current_rule_specs(snapshot: DataFrame, binlog: DataFrame, opts: ReshapeOptions = DEFAULT_OPTIONS) -> DataFrame:
     """Compiled current rules: ``(rule_name, ta_format, rule_seq, rule_ok, specs)``, non-null rules only."""
-    latest = R.latest_rules(snapshot, binlog).where(F.col("ta_format").isNotNull())
-    return R.compiled_rules(latest, opts).select(
+    return compile_latest(R.latest_rules(snapshot, binlog), opts)
+
+
+def compile_latest(latest: DataFrame, opts: ReshapeOptions = DEFAULT_OPTIONS) -> DataFrame:
+    """Compiled rules from the last text of each name (see :func:`current_rule_specs`)."""
+    return R.compiled_rules(latest.where(F.col("ta_format").isNotNull()), opts).select(
         F.col("event_name").alias("rule_name"), "ta_format", F.col("last_seq").alias("rule_seq"), "rule_ok", "specs"
     )
 

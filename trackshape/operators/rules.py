@@ -118,8 +118,13 @@ def latest_rules(snapshot: DataFrame, binlog: DataFrame) -> DataFrame:
 
     Columns: event_name, ta_format (NULL when the last change cleared it), last_seq.
     """
+    return latest_from_changes(rule_changes(snapshot, binlog))
+
+
+def latest_from_changes(changes: DataFrame) -> DataFrame:
+    """Last rule text of each name from changes ``(seq, id_order, event_name, ta_format)``."""
     order = F.struct("seq", "id_order")
-    return rule_changes(snapshot, binlog).groupBy("event_name").agg(
+    return changes.groupBy("event_name").agg(
         F.max_by("ta_format", order).alias("ta_format"),
         F.max("seq").alias("last_seq"),
     )

@@ -11,15 +11,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackshape.operators.sizing import new_work_dir, prepare_session
+from trackshape.operators import rules as R
+from trackshape.operators.sizing import broadcast_if_bounded, new_work_dir, prepare_session
 from trackshape.settings import DEFAULT_OPTIONS, ReshapeOptions
 from trackshape.sources import tables as T
 from trackshape.streaming import jobs as SJ
 from trackshape.streaming import sources as SS
 
 
-def _events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return SS.file_event_stream(spark, T.table_path(data_dir, T.RAW_EVENTS))
+def _events(spark: SparkSession, data_dir: str, table: str = T.RAW_EVENTS) -> DataFrame:
+    return SS.file_event_stream(spark, T.table_path(data_dir, table))
 
 
 def _changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,14 +36,16 @@ def run_rule_log(spark: SparkSession, data_dir: str, work: str) -> str:
     return log_dir
 
 
-def run_live(spark: SparkSession, data_dir: str, opts: ReshapeOptions = DEFAULT_OPTIONS) -> str:
+def run_live(
+    spark: SparkSession, data_dir: str, opts: ReshapeOptions = DEFAULT_OPTIONS, events_table: str = T.RAW_EVENTS
+) -> str:
     """Run the rule log and the live reshaping to completion; return the output folder."""
     prepare_session(spark)
     work = new_work_dir(spark, "live")
     log_dir = run_rule_log(spark, data_dir, work)
     out_dir = f"{work}/out"
     SJ.start_live_rules(
-        _events(spark, data_dir), log_dir, out_dir, f"{work}/ckpt/live", trigger=None, opts=opts
+        _events(spark, data_dir, events_table), log_dir, out_dir, f"{work}/ckpt/live", trigger=None, opts=opts
     ).awaitTermination()
     return out_dir
 
@@ -59,22 +62,6 @@ def stream_quarantine_bad_events(spark: SparkSession, data_dir: str) -> DataFram
     return SJ.read_live_output(spark, out_dir, "rejects").select("kafka_partition", "kafka_offset", "reason", "target")
 
 
-def stream_resume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The live job stopped after its first batch and restarted on the same checkpoint.
-
-    Both runs write into the same folders; the result is every row written.
-    """
-    prepare_session(spark)
-    work = new_work_dir(spark, "resume")
-    log_dir = run_rule_log(spark, data_dir, work)
-    out_dir = f"{work}/out"
-    for _ in range(2):
-        SJ.start_live_rules(
-            _events(spark, data_dir), log_dir, out_dir, f"{work}/ckpt/live", trigger=None
-        ).awaitTermination()
-    return SJ.read_live_output(spark, out_dir).select("kafka_partition", "kafka_offset", "route", "value")
-
-
 def stream_rule_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The append-only rule log: snapshot rows (seq 0) and every parsed change record."""
     prepare_session(spark)
@@ -152,17 +139,55 @@ def sink_event_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.text(f"{work}/values").select(F.col("value"))
 
 
-def run_track_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The command-line job wired to the tables as file streams, run until caught up."""
-    from trackshape.cli import run_job
+def rule_edit_latency(
+    spark: SparkSession, data_dir: str, interval: str = "60 seconds", events_table: str = "probe_events"
+) -> DataFrame:
+    """Per rule change, how many records the live job still judged under an earlier version, and when.
 
-    work = new_work_dir(spark, "track_job")
-    settings = {
+    ``exposed`` counts the records that arrived within one trigger interval
+    after the change; only these may be ``behind`` it.
+    """
+    out_dir = run_live(spark, data_dir, events_table=events_table)
+    keys = ["kafka_partition", "kafka_offset", "route", "rule_seq"]
+    arrivals = T.read_table(spark, data_dir, events_table).select("kafka_partition", "kafka_offset", "kafka_ts")
+    tracks = SJ.read_live_output(spark, out_dir).select(*keys).join(arrivals.distinct(), keys[:2])
+    judged = tracks.unionByName(SJ.read_live_output(spark, out_dir, "rejects").select(*keys, "kafka_ts"))
+    changes = R.cdc_after_images(T.read_rule_binlog(spark, data_dir)).where(F.col("event_name").isNotNull()).select(
+        "seq", "event_name", F.col("arrived_at").alias("changed_at")
+    )
+    since = F.col("kafka_ts") >= F.col("changed_at")
+    exposed = since & (F.col("kafka_ts") < F.col("changed_at") + F.expr(f"interval {interval}"))
+    behind = since & (F.coalesce("rule_seq", F.lit(-1)) < F.col("seq"))
+    met = judged.join(broadcast_if_bounded(changes), (F.col("route") == F.col("event_name")) & (exposed | behind))
+    late = F.when(behind, F.col("kafka_ts"))
+    counts = met.groupBy("seq").agg(
+        F.count_if(exposed).alias("exposed"), F.count(late).alias("behind"),
+        F.min(late).alias("first_behind"), F.max(late).alias("last_behind"),
+    )
+    return changes.join(counts, "seq", "left").fillna(0, ["exposed", "behind"])
+
+
+def _file_settings(data_dir: str, work: str) -> dict:
+    """Settings that let the command-line jobs read the tables in place of the topics and the database."""
+    return {
         "events.path": T.table_path(data_dir, T.RAW_EVENTS),
         "rules.snapshot.path": T.table_path(data_dir, T.RULE_SNAPSHOT),
         "rules.changes.path": T.table_path(data_dir, T.RULE_BINLOG),
         "output.path": f"{work}/out",
         "checkpoint.dir": f"{work}/state",
     }
-    out_dir = run_job(spark, settings, trigger=None)
+
+
+def run_track_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One scheduled run over all records, with its balance per topic partition."""
+    from trackshape.cli import run_batch
+
+    return run_batch(spark, _file_settings(data_dir, new_work_dir(spark, "track_batch")))
+
+
+def run_track_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The command-line job wired to the tables as file streams, run until caught up."""
+    from trackshape.cli import run_job
+
+    out_dir = run_job(spark, _file_settings(data_dir, new_work_dir(spark, "track_job")), trigger=None)
     return SJ.read_live_output(spark, out_dir).select("kafka_partition", "kafka_offset", "route", "value")

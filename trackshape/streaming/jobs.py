@@ -148,6 +148,50 @@ def start_live_rules(
     return _trigger(writer, trigger).start()
 
 
+def start_track_batch(
+    events: DataFrame, log_dir: str, out_dir: str, checkpoint: str, opts: ReshapeOptions = DEFAULT_OPTIONS, sink=None
+) -> StreamingQuery:
+    """Reshape all records that no finished run has handled under the current rules, then end.
+
+    Track records, rejects and the balance of both go to folders by batch id
+    below ``out_dir``; a run that broke off is repeated and replaces its output.
+    """
+    from trackshape.sources.tables import spread
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        latest = R.latest_from_changes(R.changes_from_log(read_rule_log(batch.sparkSession, log_dir)))
+        outcome = RS.reshape_events(spread(batch), RS.compile_latest(latest, opts), opts).select(
+            *RS.RECORD_KEY, "route", "track", "reason", "target", "kafka_ts", "value"
+        ).persist()
+        tracks = RS.track_records(outcome)
+        tracks.write.mode("overwrite").parquet(f"{out_dir}/tracks/batch={batch_id}")
+        RS.rejected_records(outcome).write.mode("overwrite").parquet(f"{out_dir}/rejects/batch={batch_id}")
+        if sink is not None:
+            sink(tracks)
+        offsets = outcome.groupBy(*RS.RECORD_KEY).agg(F.count("*").alias("n"), F.count_if(F.col("reason").isNull()).alias("ok"))
+        balance = offsets.groupBy("kafka_partition").agg(
+            F.min("kafka_offset").alias("first_offset"), F.max("kafka_offset").alias("last_offset"),
+            F.sum("n").alias("records"), F.sum("ok").alias("tracks"), F.count("*").alias("offsets"),
+        )
+        balance.write.mode("overwrite").parquet(f"{out_dir}/balance/batch={batch_id}")
+        outcome.unpersist()
+
+    return events.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+
+
+def track_balance(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Per topic partition, over all runs of :func:`start_track_batch`: records, where they went, and missing offsets."""
+    total = spark.read.parquet(f"{out_dir}/balance").groupBy("kafka_partition").agg(
+        F.min("first_offset").alias("first_offset"), F.max("last_offset").alias("last_offset"),
+        *[F.sum(c).alias(c) for c in ("records", "tracks", "offsets")],
+    )
+    return total.select(
+        "kafka_partition", "first_offset", "last_offset", "records", "tracks",
+        (F.col("records") - F.col("tracks")).alias("rejects"),
+        (F.col("last_offset") - F.col("first_offset") + 1 - F.col("offsets")).alias("missing"),
+    )
+
+
 def read_live_output(spark: SparkSession, out_dir: str, kind: str = "tracks") -> DataFrame:
     return spark.read.parquet(f"{out_dir}/{kind}").drop("batch")
 
