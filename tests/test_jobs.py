@@ -2,12 +2,14 @@
 
 import json
 import os
+from collections import Counter
 
 from pyspark.sql import functions as F
 
 from trackshape import cli
+from trackshape.operators import reshape as RS
 from trackshape.operators.sizing import matching_paths, path_exists
-from trackshape.plans import jobs
+from trackshape.plans import jobs, rules
 from trackshape.sources import tables as T
 
 
@@ -82,6 +84,46 @@ def test_corrections_turn_the_backfill_into_current_records(spark, small_dir):
     assert labels <= {(True, False, "add"), (False, True, "withdraw"), (False, False, "replace")}
 
 
+def test_typed_tables_report_the_filled_targets_of_each_route(spark, small_dir):
+    records, filled = Counter(), Counter()
+    for route, value in jobs.reformat_events(spark, small_dir).select("route", "value").collect():
+        body = json.loads(value)
+        records[route] += 1
+        filled.update((route, t) for t in [*body["properties"], *(k for k in body if k != "properties")])
+    report = jobs.load_track_tables(spark, small_dir).collect()
+    assert {r["route"]: r["records"] for r in report} == records
+    assert {(r["route"], r["target"]): r["filled"] for r in report if r["filled"]} == filled
+
+
+def test_scheduled_batches_take_only_new_records(spark, small_dir, tmp_path):
+    raw = T.read_raw_events(spark, small_dir).persist()
+    settings = {
+        "events.path": f"{tmp_path}/in", "rules.snapshot.path": f"{small_dir}/rule_snapshot.parquet",
+        "rules.changes.path": f"{small_dir}/rule_binlog.parquet", "output.path": f"{tmp_path}/out", "checkpoint.dir": f"{tmp_path}/state",
+    }
+
+    def run():
+        return sorted(map(tuple, cli.run_batch(spark, settings).collect()))
+
+    raw.where("kafka_offset % 3 = 0").write.parquet(settings["events.path"])
+    first = run()
+    assert run() == first and len(spark.read.parquet(f"{tmp_path}/out/tracks").select("batch").distinct().collect()) == 1
+    raw.where("kafka_offset % 3 > 0").write.mode("append").parquet(settings["events.path"])
+    tracks = Counter(r[0] for r in jobs.reformat_events(spark, small_dir).select("kafka_partition").collect())
+    wanted = []
+    for part, low, high, n in raw.groupBy("kafka_partition").agg(F.min("kafka_offset"), F.max("kafka_offset"), F.count("*")).collect():
+        wanted.append((part, low, high, n, tracks[part], n - tracks[part], high - low + 1 - n))
+    assert run() == sorted(wanted)
+
+
+def test_draft_rules_convert_events_that_had_none(spark, small_dir):
+    missed = jobs.quarantine_bad_events(spark, small_dir).where("reason = 'no_rule'").select("kafka_partition", "kafka_offset")
+    events = T.read_raw_events(spark, small_dir).join(missed, ["kafka_partition", "kafka_offset"])
+    drafts = rules.draft_rules_from_events(spark, small_dir).select("event_name", F.col("draft").alias("ta_format"), F.lit(0).alias("last_seq"))
+    reasons = Counter(r[0] for r in RS.reshape_events(events, RS.compile_latest(drafts)).select("reason").collect())
+    assert set(reasons) <= {None, "bad_value"} and reasons[None] > 0.7 * sum(reasons.values())
+
+
 def test_typed_columns_hold_the_values_of_the_record(spark, small_dir):
     typed = jobs.typed_track_columns(spark, small_dir)
     targets = [c for c in typed.columns if c not in ("kafka_partition", "kafka_offset")]

@@ -7,7 +7,7 @@ import os
 import duckdb
 import pytest
 
-from trackshape.plans import monitoring, rules
+from trackshape.plans import monitoring, rules, streams
 from trackshape.plans.sql import oracle_queries
 
 QUERIES = {
@@ -15,7 +15,7 @@ QUERIES = {
     "latest_rules": rules.latest_rules,
     "rule_validity_intervals": rules.rule_validity_intervals,
     "source_rule_snapshot": rules.source_rule_snapshot,
-    "source_rule_changes": rules.source_rule_changes,
+    "source_rule_changes": streams.source_rule_changes,
     "dedupe_raw_events": monitoring.dedupe_raw_events,
 }
 TABLES = ("raw_events", "rule_snapshot", "rule_binlog")

@@ -5,6 +5,7 @@ import json
 
 from trackshape.operators import rule_checks as RC
 from trackshape.operators import rules as R
+from trackshape.plans import rules as plans
 
 T0 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -73,3 +74,28 @@ def test_lint_findings(spark):
         ("a", "#type", "maps_type"), ("b", "x", "repeated_target"), ("b", "n", "nested_unknown_type"),
         ("sub_seven_day_remind", None, "under_alias"), ("c", None, "not_object"),
     }
+
+
+def _rule_tables(spark, folder, snapshot, changes):
+    """Write a made-up rule table ``(id, name, text, app)`` and its change feed ``(op, after)``."""
+    rows = [(i, name, text, app, None, T0, T0) for i, name, text, app in snapshot]
+    columns = "id bigint, event_name string, ta_format string, app_id string, remark string, create_time timestamp, update_time timestamp"
+    spark.createDataFrame(rows, columns).write.parquet(f"{folder}/rule_snapshot.parquet")
+    keys = ("id", "event_name", "ta_format", "app_id")
+    feed = [(n, T0, json.dumps({"op": op, "before": dict(zip(keys, after)), "after": dict(zip(keys, after))})) for n, (op, after) in enumerate(changes, 1)]
+    spark.createDataFrame(feed, "seq bigint, arrived_at timestamp, value string").write.parquet(f"{folder}/rule_binlog.parquet")
+
+
+def test_rows_whose_text_another_row_replaced_are_listed(spark, tmp_path):
+    _rule_tables(spark, tmp_path, [(1, "a", "x", "p"), (2, "a", "y", "p"), (3, "b", "x", "p"), (4, "c", None, "p")],
+                 [("u", (1, "a", "x", "p")), ("c", (5, "b", "z", "p")), ("c", (6, "c", None, "p"))])
+    got = plans.shadowed_rule_rows(spark, str(tmp_path)).collect()
+    assert sorted(map(tuple, got)) == [(2, "a", 1, 1), (3, "b", 5, 2)]
+
+
+def test_rules_come_from_all_listed_tables_and_no_other(spark, tmp_path):
+    _rule_tables(spark, tmp_path, [(1, "a", "x", "p"), (2, "b", "y", "q"), (3, "c", "z", "r")],
+                 [("u", (2, "a", "w", "q")), ("u", (1, "b", "v", "r")), ("c", (9, "d", "u", None))])
+    for databases in ("p,q", "q, p"):
+        got = plans.rules_from_listed_tables(spark, str(tmp_path), databases, "p.event_mapping,q.event_mapping,r.event_mapping")
+        assert sorted(map(tuple, got.collect())) == [("a", "w", 1, "q"), ("b", "y", 0, "q")]

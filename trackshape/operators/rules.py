@@ -84,6 +84,12 @@ def rule_change_log(binlog: DataFrame) -> DataFrame:
     )
 
 
+def unreadable_changes(binlog: DataFrame) -> DataFrame:
+    """Change records that are not one JSON object or carry no ``op``, with their text."""
+    parsed = parse_change_records(binlog)
+    return parsed.where(~F.col("readable") | F.col("rec.op").isNull()).select("seq", "arrived_at", "value")
+
+
 def snapshot_as_changes(snapshot: DataFrame) -> DataFrame:
     """Rule-table rows shaped as change records (``op`` ``r``) ordered before every logged change."""
     return snapshot.select("id", "event_name", "ta_format", F.lit("r").alias("op"))

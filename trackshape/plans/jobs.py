@@ -8,6 +8,7 @@ at the end shuffle, and then only their small partial aggregates.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -249,20 +250,83 @@ def track_records_per_rule_version(spark: SparkSession, data_dir: str, opts: Res
     )
 
 
+def replay_rejects(rejects: DataFrame, rule_specs: DataFrame, opts: ReshapeOptions = DEFAULT_OPTIONS) -> DataFrame:
+    """Track records of stored rejects that the given rules now convert, once each.
+
+    Only records rejected for a rule reason (``no_rule``, ``bad_rule``,
+    ``bad_value``) are tried again.
+    """
+    again = rejects.where(F.col("reason").isin("no_rule", "bad_rule", "bad_value")).select(*KEY, "kafka_ts", "msg_key", "value")
+    return RS.track_records(RS.reshape_events(again.dropDuplicates(KEY), rule_specs, opts))
+
+
 def reprocess_rejects(spark: SparkSession, data_dir: str, opts: ReshapeOptions = DEFAULT_OPTIONS) -> DataFrame:
-    """Replay records rejected under the rule in force at arrival against the current rules.
+    """Backfill all records, replay the stored rejects against the current rules, and write those recovered."""
+    out_dir = new_work_dir(spark, "replay")
+    write_backfill(backfill_outcome(spark, data_dir, opts=opts), out_dir)
+    current = RS.current_rule_specs(*_inputs(spark, data_dir)[1:], opts)
+    replay_rejects(spark.read.parquet(f"{out_dir}/rejects"), current, opts).write.parquet(f"{out_dir}/recovered")
+    return spark.read.parquet(f"{out_dir}/recovered")
+
+
+# ---------------------------------------------------------------- typed tables per route
+
+#: Column type of a target by the tag of its rule entry.
+COLUMN_TYPES = {
+    "String": "STRING", "REMINDTYPE": "STRING", "JSONARRAY": "STRING", "Number": "DECIMAL(38,0)",
+    "Boolean": "BOOLEAN", "Zone": "INT", "Date": "TIMESTAMP", "Array": "ARRAY<STRING>",
+}
 
-    Records rejected for a rule reason (``no_rule``, ``bad_rule``,
-    ``bad_value``) are converted again; those that now succeed are returned
-    once each.
+
+def _typed_value(json: Column, tag: str, opts: ReshapeOptions) -> Column:
+    """A converted target's JSON text as a value of its column type."""
+    text = F.try_variant_get(F.try_parse_json(json), "$", "string")
+    if tag == "Date":
+        return F.concat(text, F.lit(f"{opts.zone_hours:+03d}:00")).try_cast("timestamp")
+    if tag == "Array":
+        return F.from_json(json, "array<string>")
+    return text if tag in ("String", "REMINDTYPE") else json.try_cast(COLUMN_TYPES[tag])
+
+
+def write_track_tables(outcome: DataFrame, rule_specs: DataFrame, out_dir: str, opts: ReshapeOptions = DEFAULT_OPTIONS) -> DataFrame:
+    """Write one typed table per route to ``out_dir/tables/<digest of the route>``, and report what each column holds.
+
+    All records are converted once and laid out by route; each table is then
+    made from its own folder.  A target whose name differs from an earlier one
+    only by case gets its position as a suffix.  Loading again replaces the tables.
     """
-    raw, snapshot, binlog = _inputs(spark, data_dir)
-    then = RS.reshape_events(raw, RS.versioned_rule_specs(snapshot, binlog, opts), opts)
-    rejects = then.where(F.col("reason").isin("no_rule", "bad_rule", "bad_value")).select(
-        *KEY, "kafka_ts", "msg_key", "value"
-    ).dropDuplicates(KEY)
-    now = RS.reshape_events(rejects, RS.current_rule_specs(snapshot, binlog, opts), opts)
-    return RS.track_records(now)
+    spark = outcome.sparkSession
+    values = F.map_from_entries(F.transform("conv", lambda c: F.struct(c["t"], c["json"])))
+    staged = outcome.where(F.col("reason").isNull()).select(*KEY, F.md5("route").alias("table"), values.alias("v"))
+    staged.write.mode("overwrite").partitionBy("table").parquet(f"{out_dir}/by_route")
+    filled = {p.rsplit("=", 1)[1] for p in matching_paths(spark, f"{out_dir}/by_route/table=*")}
+    # One row per rule, not per record.
+    rules = [r for r in rule_specs.where("rule_ok").select("rule_name", F.md5("rule_name"), "specs.target", "specs.type").collect() if r[1] in filled]
+
+    def load(rule) -> list[tuple]:
+        route, table, targets, tags = rule
+        typed = {t: (tag, _typed_value(F.col("v")[t], tag, opts)) for t, tag in zip(targets, tags) if t != "#type"}
+        typed["#type"] = ("String", F.lit(opts.track_type))
+        names = [t if t.lower() not in [u.lower() for u in list(typed)[:i]] else f"{t}_{i}" for i, t in enumerate(typed)]
+        columns = [value.alias(name) for name, (_, value) in zip(names, typed.values())]
+        path = f"{out_dir}/tables/{table}"
+        spark.read.parquet(f"{out_dir}/by_route/table={table}").select(*KEY, *columns).write.mode("overwrite").parquet(path)
+        stored = spark.read.parquet(path)
+        records, *counts = stored.agg(F.count("*"), *[F.count(stored[f"`{name}`"]) for name in names]).first()
+        return [(route, t, COLUMN_TYPES[tag], records, n) for (t, (tag, _)), n in zip(typed.items(), counts)]
+
+    with ThreadPoolExecutor(8) as pool:
+        report = [row for rows in pool.map(load, rules) for row in rows]
+    return spark.createDataFrame(report, "route string, target string, column_type string, records bigint, filled bigint")
+
+
+def load_track_tables(spark: SparkSession, data_dir: str, opts: ReshapeOptions = DEFAULT_OPTIONS) -> DataFrame:
+    """Load the track records of all routes into typed tables, and report what each column holds."""
+    specs = RS.current_rule_specs(*_inputs(spark, data_dir)[1:], opts)
+    return write_track_tables(current_outcome(spark, data_dir, opts), specs, new_work_dir(spark, "tables"), opts)
+
+
+# ---------------------------------------------------------------- corrections and previews
 
 
 def track_corrections(raw: DataFrame, snapshot: DataFrame, binlog: DataFrame, opts: ReshapeOptions = DEFAULT_OPTIONS) -> DataFrame:

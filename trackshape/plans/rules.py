@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from trackshape.functions import json as J
+from trackshape.operators import fields as FD
 from trackshape.operators import rule_checks as RC
 from trackshape.operators import rules as R
 from trackshape.operators import reshape as RS
@@ -29,19 +31,9 @@ def source_rule_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.snapshot_as_changes(snapshot)
 
 
-def source_rule_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parsed change records with an op, in log order (unreadable records left out)."""
-    _, binlog = _rules(spark, data_dir)
-    return R.rule_change_log(binlog).select(
-        "seq", "op", "source_id", "before_name", "event_name", "ta_format", "commit_ts", "arrived_at"
-    )
-
-
 def unreadable_rule_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Change records set aside: not one JSON object, or without an op."""
-    _, binlog = _rules(spark, data_dir)
-    parsed = R.parse_change_records(binlog)
-    return parsed.where(~F.col("readable") | F.col("rec.op").isNull()).select("seq", "arrived_at", "value")
+    return R.unreadable_changes(_rules(spark, data_dir)[1])
 
 
 def cdc_after_images(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,6 +121,35 @@ def rule_change_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return RC.diff_versions(versions)
 
 
+def draft_rules_from_events(spark: SparkSession, data_dir: str, opts: ReshapeOptions = DEFAULT_OPTIONS) -> DataFrame:
+    """A draft rule for each event name without one, from the fields its records carry.
+
+    A field that current rules already read is mapped as most of them do;
+    any other keeps its name and gets the tag of its most frequent JSON type.
+    Returns ``event_name``, ``records`` and ``draft``, the rule text.
+    """
+    latest = R.latest_rules(*_rules(spark, data_dir))
+    named = broadcast_if_bounded(latest.where(F.col("ta_format").isNotNull()).select(F.col("event_name").alias("route")))
+    events = RS.parse_events(T.read_raw_events(spark, data_dir), opts).where(F.col("is_object") & F.col("route").isNotNull())
+    fields = FD.all_fields(events.join(named, "route", "left_anti").select("route", "fk", "fv"))
+    kinds = fields.groupBy("route", "field", J.json_kind(F.col("v")).alias("kind")).agg(F.count("*").alias("n"))
+    typed = kinds.groupBy("route", "field").agg(
+        F.sum("n").alias("n"), F.max_by("kind", F.struct(F.col("kind") != "null", "n", "kind")).alias("kind")
+    )
+    entries = R.expand_rule_specs(latest, opts).where(F.col("valid") & F.col("type").isin("String", "Number", "Boolean", "Date", "Array"))
+    usual = entries.groupBy(F.col("source").alias("field"), "target", "type").count().groupBy("field").agg(
+        F.max_by(F.struct("target", "type"), F.struct("count", "target", "type")).alias("usual")
+    )
+    tag = F.when(F.col("kind") == "number", "Number").when(F.col("kind") == "boolean", "Boolean").otherwise("String")
+    mapped = typed.join(broadcast_if_bounded(usual), "field", "left").select(
+        "route", "n", "field", F.coalesce("usual.target", "field").alias("target"), F.coalesce("usual.type", tag).alias("type")
+    )
+    # Two fields may usually go to one target; the more frequent one gets it.
+    once = mapped.groupBy("route", "target").agg(F.max("n").alias("n"), F.max_by(F.array("field", "type"), F.struct("n", "field")).alias("entry"))
+    rule = F.to_json(F.map_from_entries(F.array_sort(F.collect_list(F.struct("target", "entry")))))
+    return once.groupBy(F.col("route").alias("event_name")).agg(F.max("n").alias("records"), rule.alias("draft"))
+
+
 # ---------------------------------------------------------------- what rule changes cost
 
 

@@ -70,6 +70,16 @@ def stream_rule_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return SJ.read_rule_log(spark, log_dir).select("seq", "source_id", "op", "event_name", "ta_format", "arrived_at")
 
 
+def source_rule_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parsed change records with an op as the stream delivers them; unreadable ones are set aside beside them."""
+    prepare_session(spark)
+    work = new_work_dir(spark, "change_feed")
+    SJ.start_change_feed(_changes(spark, data_dir), f"{work}/feed", f"{work}/ckpt").awaitTermination()
+    return spark.read.parquet(f"{work}/feed/changes").select(
+        "seq", "op", "source_id", "before_name", "event_name", "ta_format", "commit_ts", "arrived_at"
+    )
+
+
 def stream_rule_mirror(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rule-table mirror kept current by a streaming merge of the change feed."""
     prepare_session(spark)

@@ -82,6 +82,17 @@ def start_rule_log(
     return _trigger(writer, trigger).start()
 
 
+def start_change_feed(changes: DataFrame, out_dir: str, checkpoint: str, trigger: str | None = None) -> StreamingQuery:
+    """Follow the change feed: parsed records to ``out_dir/changes``, unreadable ones to ``out_dir/unreadable``, by batch id."""
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.dropDuplicates(["seq"])
+        R.rule_change_log(batch).drop("after", "before_id").write.mode("overwrite").parquet(f"{out_dir}/changes/batch={batch_id}")
+        R.unreadable_changes(batch).write.mode("overwrite").parquet(f"{out_dir}/unreadable/batch={batch_id}")
+
+    return _trigger(changes.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint), trigger).start()
+
+
 def read_rule_log(spark: SparkSession, log_dir: str) -> DataFrame:
     """The rule log as one table: snapshot rows, then every committed change row."""
     snap = spark.read.parquet(f"{log_dir}/snapshot").select(*RULE_LOG_COLUMNS)
