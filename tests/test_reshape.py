@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from trackshape.operators import reshape as RS
 
-from helpers import raw_events, rule_specs
+from helpers import by_offset, raw_events, rule_specs
 
 # A made-up rule with every plain type tag and one target listed twice.
 RACE_RULE = (
@@ -124,3 +124,18 @@ def test_plan_keeps_events_unshuffled(spark):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     event_side = plan.split("BroadcastExchange")[0]
     assert "Exchange" not in event_side.replace("BroadcastExchange", "")
+
+
+def test_text_targets_keep_every_digit_of_long_integers(spark):
+    digits = "1234567890" * 4
+    events = raw_events(spark, [f'{{"_eventname":"e","n":1,"n":-{digits},"f":1.5}}', f'{{"_eventname":"e","n":"{digits}"}}'])
+    specs = rule_specs(spark, {"e": {"n": ["n", "String"], "f": ["f", "String"]}})
+    got = by_offset(RS.track_records(RS.reshape_events(events, specs)), "value")
+    assert json.loads(got[0])["properties"] == {"n": f"-{digits}", "f": "1.5"}
+    assert json.loads(got[1])["properties"] == {"n": digits}
+
+
+def test_null_as_text_is_false(spark):
+    events = raw_events(spark, [f'{{"_eventname":"e","b":{b}}}' for b in ('"null"', '"NULL"', '"Null"')])
+    outcome = RS.reshape_events(events, rule_specs(spark, {"e": {"b": ["b", "Boolean"]}}))
+    assert by_offset(outcome, "reason") == {0: None, 1: None, 2: "bad_value"}
