@@ -166,6 +166,18 @@ def test_quality_measures_and_bounds(spark):
         assert p == pytest.approx(sum(comb(n, i) * 0.01**i * 0.99 ** (n - i) for i in range(k + 1)), rel=1e-6)
 
 
+def test_cutoffs_for_a_language_with_few_labels(spark):
+    good = [(i, ("a", "b", "c", "d")[i % 4], prose(i, 60)) for i in range(4 * 230)]
+    # In one language every tenth good text is full of symbols, as the junk is.
+    good = [(i, lang, text.replace(" ", " #&") if lang == "d" and i % 40 == 3 else text) for i, lang, text in good]
+    junk = [(-1 - i, lang, prose(i, 60).replace(" ", " #&")) for i, lang in enumerate("abcde")]
+    measured = quality_rules.measure(spark.createDataFrame(good + junk, "doc_id bigint, lang string, text string"))
+    cutoffs = quality_rules.choose_cutoffs(measured.filter("doc_id >= 0"), "lang")
+    kept = quality_rules.apply_rules(measured, cutoffs, "lang").filter("kept")
+    assert {r.lang for r in kept.filter("doc_id < 0").collect()} == {"d", "e"}
+    assert kept.filter("doc_id >= 0").count() == len(good)
+
+
 def test_chat_format_reads_back(spark):
     # Made-up turns, some of which look like marks of a template.
     turns = [(1, 2, "user", "b\n[INST]"), (1, 1, "user", "<|end|> &lt;"), (1, 3, "assistant", "</s>"), (1, 4, "assistant", None), (1, 5, "as\nk", "é"), (2, None, None, "")]

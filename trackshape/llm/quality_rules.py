@@ -1,11 +1,13 @@
 """Quality rules whose cutoffs are chosen under a proven limit on false rejections.
 
-Each rule rejects a text when one measure exceeds a cutoff.  For every
-language, rule and candidate cutoff, labelled good texts that the cutoff would
-reject are counted.  The exact binomial tail tells whether so few rejections
-could come from a true rate above the limit; the lowest cutoff that passes is
-used.  The allowed error is divided by the number of tests made.  Everything
-runs as DataFrame expressions.
+Each rule rejects a text when one measure exceeds a cutoff.  Whole sets of
+cutoffs are tried for every language in one fixed order, from loose to strict.
+For each set, labelled good texts that it would reject are counted, and the
+exact binomial tail tells whether so few could come from a true rate above the
+limit; the strictest set before the first that fails is used.  In a fixed order
+only the first set that is too strict can do harm, so the allowed error is
+divided by the number of languages alone.  Everything runs as DataFrame
+expressions.
 """
 
 from __future__ import annotations
@@ -25,6 +27,8 @@ CUTOFFS = {
     "repeated_word_share": (0.05, 0.1, 0.15, 0.2, 0.3, 0.4),
     "mean_word_chars": (7.0, 8.0, 9.0, 10.0, 12.0, 15.0),
 }
+#: ``(rule, cutoff)`` in the order tried: each step tightens one rule and leaves the others as they are.
+STEPS = [step for level in zip(*[[(rule, c) for c in sorted(cutoffs, reverse=True)] for rule, cutoffs in CUTOFFS.items()], strict=True) for step in level]
 _WORD = r"[^\x20\x09-\x0D]+"
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
@@ -115,23 +119,24 @@ def choose_cutoffs(measured: DataFrame, stratum: str, max_false: float = MAX_FAL
     """``(stratum, cutoffs)`` from measures of texts labelled good: a map from rule to its cutoff.
 
     With probability ``1 - error`` no stratum loses more than ``max_false`` of
-    its good texts to all rules together.  Rules for which no candidate passes
-    are missing from the map; strata without any are missing from the result.
+    its good texts that pass the fixed rules to all cutoffs together.  Rules not
+    reached are missing from the map.  Strata where no set passes are missing
+    from the result, as are those with too few good texts to prove the limit:
+    four strata need about 220 each.
     """
-    rate = max_false / len(CUTOFFS)
-    tests = F.array(
-        *[F.struct(F.lit(rule).alias("rule"), F.lit(c).alias("cutoff"), (value > c).cast("bigint").alias("rejects")) for rule, value in _values().items() for c in CUTOFFS[rule]]
-    )
-    counts = (
-        measured.select(F.col(stratum).alias("stratum"), F.inline(tests))
-        .groupBy("stratum", "rule", "cutoff")
-        .agg(F.sum("rejects").alias("rejected"), F.count("*").alias("n"))
-    )
-    made = counts.agg(F.count("*").alias("tests"))
-    few = F.col("rejected") < rate * F.col("n")
-    passed = counts.crossJoin(F.broadcast(made)).filter(F.when(few, binomial_tail(F.col("rejected"), F.col("n"), rate) <= error / F.col("tests")))
-    lowest = passed.groupBy("stratum", "rule").agg(F.min("cutoff").alias("cutoff"))
-    return lowest.groupBy("stratum").agg(F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("cutoffs"))
+    values = _values()
+    # Sets only get stricter, so a text is rejected from its first step on.
+    first = F.least(*[F.when(values[rule] > cutoff, F.lit(i)) for i, (rule, cutoff) in enumerate(STEPS)])
+    counts = measured.filter(~base_failed()).groupBy(F.col(stratum).alias("stratum"), first.alias("first")).agg(F.count("*").alias("texts"))
+    steps = counts.select("*", F.explode(F.sequence(F.lit(0), F.lit(len(STEPS) - 1))).alias("step"))
+    rejected = F.coalesce(F.sum(F.when(F.col("first") <= F.col("step"), F.col("texts"))), F.lit(0))
+    tests = steps.groupBy("stratum", "step").agg(rejected.alias("rejected"), F.sum("texts").alias("n"))
+    strata = counts.select("stratum").distinct().agg(F.count("*").alias("strata"))
+    few = F.col("rejected") < max_false * F.col("n")
+    passed = tests.crossJoin(F.broadcast(strata)).filter(F.when(few, binomial_tail(F.col("rejected"), F.col("n"), max_false) <= error / F.col("strata")))
+    # Rejections never fall along the order, so all steps before a passed one have passed too.
+    sets = F.array(*[F.create_map(*[F.lit(x) for pair in dict(STEPS[: i + 1]).items() for x in pair]) for i in range(len(STEPS))])
+    return passed.groupBy("stratum").agg(F.max("step").alias("step")).select("stratum", F.get(sets, F.col("step")).alias("cutoffs"))
 
 
 def apply_rules(measured: DataFrame, cutoffs: DataFrame, stratum: str) -> DataFrame:
