@@ -154,6 +154,13 @@ def test_later_copies_of_a_passage_go(spark):
     assert got[0].n_removed == 6 and got[0].text.split() == (prose(3, 45) + " " + prose(4, 45)).split()
 
 
+def test_sentences_with_other_numbers_stay(spark):
+    # Made-up reports from one template.
+    texts = [f"On day {i} the north station measured {i * 7} units of rain. The south station measured {i * 3}.{i} units in the same hours." for i in range(1, 5)]
+    assert repeated_passages.cut_repeated_passages(documents(spark, texts)).count() == 0
+    assert repeated_passages.cut_repeated_passages(documents(spark, [*texts, texts[2]])).count() == 1
+
+
 def test_quality_measures_and_bounds(spark):
     texts = ["a b c a b c", "x\nx\n\n# $\nx", None, "", "a a a a", prose(1, 80)]
     got = {r.doc_id: r for r in quality_rules.measure(documents(spark, texts).select("doc_id", "text")).collect()}

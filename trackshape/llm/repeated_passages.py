@@ -2,8 +2,9 @@
 
 Every sentence starts a run that goes on until it has at least two sentences
 and ``min_words`` words.  Runs are hashed and joined over all texts; sentences
-of every run but the first of its kind are removed.  Letters only count, in
-any case, so other punctuation or spacing does not hide a repeat.
+of every run but the first of its kind are removed.  Letters, in
+any case, and digits count: other punctuation or spacing does not hide a
+repeat, but sentences that differ in a number are different.
 """
 
 from __future__ import annotations
@@ -37,7 +38,7 @@ def _runs(min_words: int):
     @F.arrow_udf("array<struct<hash:bigint,first:int,last:int>>")
     def runs(texts: pa.Array) -> pa.Array:
         columns, sizes = [], []
-        for block in words.blocks(texts, separators=words.NON_LETTERS):
+        for block in words.blocks(texts, separators=words.PUNCTUATION):
             first, rows = _sentences(block)
             n = len(first) - 1
             last = np.maximum(np.arange(n) + MIN_SENTENCES - 1, np.searchsorted(first, first[:-1] + min_words) - 1)
@@ -62,7 +63,7 @@ _CUT = "struct<n_sentences:int,n_removed:int,text:string>"
 def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
     out = []
     for text, covered in zip(texts, spans, strict=True):
-        block = next(words.blocks(pa.array([text.as_py()]), separators=words.NON_LETTERS))
+        block = next(words.blocks(pa.array([text.as_py()]), separators=words.PUNCTUATION))
         first, _ = _sentences(block)
         # A sentence reaches to the next one's first word; what stands before the first word goes with the first.
         edges = np.concatenate([[0], block.starts[first[1:-1]], [len(block.data)]])

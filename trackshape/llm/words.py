@@ -78,6 +78,8 @@ def _byte_set(chars: bytes) -> np.ndarray:
 SPACE_BYTES = _byte_set(SPACES)
 #: ASCII characters that are no letters; words between them lose digits and symbols.
 NON_LETTERS = _byte_set(bytes(b for b in range(128) if not chr(b).isalpha()))
+#: ASCII characters that are neither letters nor digits.
+PUNCTUATION = _byte_set(bytes(b for b in range(128) if not chr(b).isalnum()))
 
 
 @dataclass
