@@ -154,6 +154,20 @@ def test_later_copies_of_a_passage_go(spark):
     assert got[0].n_removed == 6 and got[0].text.split() == (prose(3, 45) + " " + prose(4, 45)).split()
 
 
+def test_long_passages_inside_sentences_go(spark):
+    def plain(seed, n):
+        return prose(seed, n).replace(".", "")
+
+    passages = [plain(100 + i, 50) for i in range(40)]
+    texts = [f"{plain(200 + i, 15)} {p} {plain(300 + i, 15)}." for i, p in enumerate(passages)]
+    texts += [f"{plain(400 + i, 30)} {p} {plain(500 + i, 9)}." for i, p in enumerate(passages)]
+    got = {r.doc_id: r.text.split() for r in repeated_passages.cut_repeated_passages(documents(spark, texts)).collect()}
+    assert sorted(got) == list(range(40, 80))
+    for i, left in got.items():
+        assert len(left) <= 89 - repeated_passages.PART_WORDS
+        assert left[:30] == texts[i].split()[:30] and left[-9:] == texts[i].split()[-9:]
+
+
 def test_sentences_with_other_numbers_stay(spark):
     # Made-up reports from one template.
     texts = [f"On day {i} the north station measured {i * 7} units of rain. The south station measured {i * 3}.{i} units in the same hours." for i in range(1, 5)]

@@ -1,10 +1,14 @@
-"""Passages that repeat across documents, found as runs of consecutive sentences.
+"""Passages that repeat across documents, found as runs of sentences or of words.
 
 Every sentence starts a run that goes on until it has at least two sentences
-and ``min_words`` words.  Runs are hashed and joined over all texts; sentences
-of every run but the first of its kind are removed.  Letters, in
-any case, and digits count: other punctuation or spacing does not hide a
-repeat, but sentences that differ in a number are different.
+and ``min_words`` words.  Long passages also repeat inside one sentence or with
+cut edges, so runs of ``PART_WORDS`` words start at words that their neighbours
+decide: the same ones in equal passages, wherever these stand.  Every passage of
+``PART_WINDOW + PART_WORDS`` words holds such a run; up to ``PART_WINDOW - 1``
+words at each cut edge may stay.  Runs are hashed and joined over all texts; the words of every run
+but the first of its kind are removed.  Letters, in any case, and digits count:
+other punctuation or spacing does not hide a repeat, but sentences that differ
+in a number are different.
 """
 
 from __future__ import annotations
@@ -15,12 +19,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackshape.llm import words
+from trackshape.llm.lineage import saved
 
 MIN_SENTENCES = 2
 MIN_WORDS = 12
+PART_WORDS = 20
+#: Of this many neighbouring words, at least one starts a run.
+PART_WINDOW = 16
 _ENDS = np.zeros(256, bool)
 _ENDS[list(b".!?\n")] = True
-_RUNS = pa.list_(pa.struct([("hash", pa.int64()), ("first", pa.int32()), ("last", pa.int32())]))
+_RUNS = pa.list_(pa.struct([("hash", pa.int64()), ("first", pa.int32()), ("end", pa.int32())]))
 
 
 def _sentences(block: words.Block) -> tuple[np.ndarray, np.ndarray]:
@@ -34,21 +42,35 @@ def _sentences(block: words.Block) -> tuple[np.ndarray, np.ndarray]:
     return np.append(first, len(new)), np.searchsorted(first, block.bounds)
 
 
+def _parts(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Words that start a run: those with the least hash, of themselves and the next word, in some window of a row."""
+    n = len(hashes) - PART_WINDOW
+    if n <= 0:
+        return np.zeros(0, np.int64)
+    at = np.arange(len(hashes) - 1)
+    least = np.lib.stride_tricks.sliding_window_view(words.RangeHash(hashes)(at, at + 2), PART_WINDOW).argmin(axis=1) + np.arange(n)
+    inside = np.arange(n) + PART_WINDOW < np.repeat(bounds[1:], np.diff(bounds))[:n]
+    return np.unique(least[inside])
+
+
 def _runs(min_words: int):
-    @F.arrow_udf("array<struct<hash:bigint,first:int,last:int>>")
+    @F.arrow_udf("array<struct<hash:bigint,first:int,end:int>>")
     def runs(texts: pa.Array) -> pa.Array:
         columns, sizes = [], []
         for block in words.blocks(texts, separators=words.PUNCTUATION):
-            first, rows = _sentences(block)
+            hashes = block.hashes()
+            first, _ = _sentences(block)
             n = len(first) - 1
-            last = np.maximum(np.arange(n) + MIN_SENTENCES - 1, np.searchsorted(first, first[:-1] + min_words) - 1)
-            row_end = np.repeat(rows[1:], np.diff(rows))
-            whole = last < row_end
-            start, last = np.flatnonzero(whole), last[whole]
-            hashes = words.RangeHash(block.hashes())(first[start], first[last + 1])
-            begin = rows[:-1][np.searchsorted(rows, start, "right") - 1] if len(start) else start
-            columns.append((hashes.astype(np.int64), start - begin, last - begin))
-            sizes.append(np.diff(np.searchsorted(start, rows)))
+            last = np.maximum(np.arange(n) + MIN_SENTENCES, np.searchsorted(first, first[:-1] + min_words))
+            parts = _parts(hashes, block.bounds)
+            start = np.concatenate([first[:-1][last <= n], parts])
+            end = np.concatenate([first[last[last <= n]], parts + PART_WORDS])
+            row = np.searchsorted(block.bounds, start, "right") - 1
+            whole = end <= block.bounds[row + 1]
+            start, end = np.unique(np.stack([start[whole], end[whole]]), axis=1).astype(np.int64)
+            begin = block.bounds[np.searchsorted(block.bounds, start, "right") - 1]
+            columns.append((words.RangeHash(hashes)(start, end).astype(np.int64), start - begin, end - begin))
+            sizes.append(np.diff(np.searchsorted(start, block.bounds)))
         found = [np.concatenate(c) if c else np.zeros(0, np.int64) for c in (list(zip(*columns, strict=True)) or [(), (), ()])]
         offsets = np.concatenate([[0], np.cumsum(np.concatenate(sizes) if sizes else [])]).astype(np.int32)
         fields = [pa.array(x, f.type) for x, f in zip(found, _RUNS.value_type, strict=True)]
@@ -65,28 +87,34 @@ def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
     for text, covered in zip(texts, spans, strict=True):
         block = next(words.blocks(pa.array([text.as_py()]), separators=words.PUNCTUATION))
         first, _ = _sentences(block)
-        # A sentence reaches to the next one's first word; what stands before the first word goes with the first.
-        edges = np.concatenate([[0], block.starts[first[1:-1]], [len(block.data)]])
+        # A word reaches to the next one; what stands before the first word goes with the first.
+        edges = np.concatenate([[0], block.starts[1:], [len(block.data)]])
         removed = np.zeros(len(edges) - 1, bool)
         for span in covered.as_py():
-            removed[span["first"] : span["last"] + 1] = True
-        rest = b"".join(block.data[i:j].tobytes() for i, j, gone in zip(edges[:-1], edges[1:], removed, strict=True) if not gone)
-        out.append({"n_sentences": len(removed), "n_removed": int(removed.sum()), "text": rest.decode("utf-8")})
+            removed[span["first"] : span["end"]] = True
+        turns = np.flatnonzero(np.diff(np.concatenate([[True], removed, [True]])))
+        rest = b"".join(block.data[edges[i] : edges[j]].tobytes() for i, j in turns.reshape(-1, 2))
+        gone = np.logical_and.reduceat(removed, first[:-1])
+        out.append({"n_sentences": len(gone), "n_removed": int(gone.sum()), "text": rest.decode("utf-8")})
     return pa.array(out, pa.struct([("n_sentences", pa.int32()), ("n_removed", pa.int32()), ("text", pa.string())]))
 
 
 def cut_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """The documents of ``docs(doc_id, text)`` that lose sentences, with what is left of them.
+    """The documents of ``docs(doc_id, text)`` that lose passages, with what is left of them.
 
-    Returns ``doc_id, n_sentences, n_removed, text``.  The first occurrence,
-    by id and place, stays; a later one goes, also within one document.  Rows
-    of one id count as the same document, so they do not remove each other.
-    Null and empty texts have no sentences; other columns are ignored.
+    Returns ``doc_id, n_sentences, n_removed, text``; ``n_removed`` counts the
+    sentences of which nothing is left.  The first occurrence, by id and place,
+    stays; a later one goes, also within one document.  Rows of one id count as
+    the same document, so they do not remove each other.  Null and empty texts
+    have no sentences; other columns are ignored.
     """
     docs = docs.select("doc_id", F.col("text").cast("string").alias("text"))
     runs = docs.select("doc_id", F.inline(_runs(min_words)("text")))
+    # Most runs occur once: only their hashes are grouped, not their places.
+    often = runs.groupBy("hash").agg(F.count("*").alias("n")).filter("n > 1").select("hash")
+    again = saved(runs.join(often, "hash"))
     place = F.struct("doc_id", "first")
-    firsts = runs.groupBy("hash").agg(F.min(place).alias("kept"), F.max(place).alias("latest")).filter("kept < latest").select("hash", "kept")
-    repeats = runs.join(firsts, "hash").filter(~place.eqNullSafe(F.col("kept")))
-    covered = repeats.groupBy(F.col("doc_id").alias("id")).agg(F.collect_set(F.struct("first", "last")).alias("spans"))
+    firsts = again.groupBy("hash").agg(F.min(place).alias("kept"), F.max(place).alias("latest")).filter("kept < latest").select("hash", "kept")
+    repeats = again.join(firsts, "hash").filter(~place.eqNullSafe(F.col("kept")))
+    covered = repeats.groupBy(F.col("doc_id").alias("id")).agg(F.collect_set(F.struct("first", "end")).alias("spans"))
     return docs.join(covered, docs["doc_id"].eqNullSafe(covered["id"])).select("doc_id", F.arrow_udf(_cut, _CUT)("text", "spans").alias("cut")).select("doc_id", "cut.*")
