@@ -10,8 +10,10 @@ from trackshape.llm.lineage import saved
 from trackshape.llm.mixing import mix_sources, word_count
 from trackshape.llm.near_duplicates import link_near_duplicates
 from trackshape.llm.personal_data import KINDS, find_personal_data, listed
+from trackshape.llm.phrases import collocations
 from trackshape.llm.quality_classifier import ACCEPT_FROM, fit_quality, quality_score
 from trackshape.llm.quality_rules import apply_rules, choose_cutoffs, measure
+from trackshape.llm.repeated_bytes import remove_repeated_bytes
 from trackshape.llm.repeated_passages import cut_repeated_passages
 from trackshape.llm.samples import labelled_sample
 from trackshape.llm.toxicity import REJECT_FROM, fit_toxicity, toxicity_score
@@ -81,3 +83,21 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     found = find_personal_data(_table(spark, folder, "documents"))
     counts = [F.size(F.filter("base", lambda s, k=k: s["kind"] == k)).cast("bigint").alias(f"n_{name}") for k, name in enumerate(KINDS)]
     return found.select("doc_id", *counts, F.sha2(listed("base"), 256).alias("base_sha256"), listed("spans").alias("spans"))
+
+
+def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document repeats long byte strings, and a digest of the rest."""
+    found = remove_repeated_bytes(_table(spark, folder, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("bigint"), lambda n, s: n + s["end"] - s["start"])
+    return found.select(
+        "doc_id",
+        (F.length("kept") + removed).cast("bigint").alias("n_bytes"),
+        removed.alias("n_removed"),
+        F.size("spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The strongest collocations of each language."""
+    return collocations(_table(spark, folder, "documents"))
