@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -45,15 +46,16 @@ def _features(texts: pa.Array) -> Iterator[list[tuple[np.ndarray, np.ndarray, np
 
 def fit_quality(sample: Iterable[tuple[str, int]], size: int = 8, passes: int = 5, rate: float = 2.0, seed: int = 1) -> QualityModel:
     """Fit on ``(text, 0 or 1)`` rows.  Without rows every score is a half."""
-    sample = list(sample)
     random = np.random.default_rng(seed)
     vectors = random.uniform(-1 / size, 1 / size, (1 << BITS, size)).astype(np.float32)
     output, bias = np.zeros((size, 2), np.float32), np.zeros(2, np.float32)
-    texts = []
-    for kinds in _features(pa.array([text for text, _ in sample], pa.large_string())):
-        for i in range(len(kinds[0][1])):
-            found, counts = np.unique(np.concatenate([f[first[i] : last[i]] for f, first, last in kinds]), return_counts=True)
-            texts.append((found, np.float32(max(counts.sum(), 1)), counts.astype(np.min_scalar_type(int(counts.max(initial=0))))))
+    texts, labels = [], []
+    for part in batched(sample, 500):
+        labels += [int(label) for _, label in part]
+        for kinds in _features(pa.array([text for text, _ in part], pa.large_string())):
+            for i in range(len(kinds[0][1])):
+                found, counts = np.unique(np.concatenate([f[first[i] : last[i]] for f, first, last in kinds]), return_counts=True)
+                texts.append((found, np.float32(max(counts.sum(), 1)), counts.astype(np.min_scalar_type(int(counts.max(initial=0))))))
     steps, step = max(1, passes * len(texts)), 0
     for _ in range(passes):
         for i in random.permutation(len(texts)):
@@ -63,7 +65,7 @@ def fit_quality(sample: Iterable[tuple[str, int]], size: int = 8, passes: int =
             logits = mean @ output + bias
             slope = np.exp(logits - logits.max())
             slope /= slope.sum()
-            slope[int(sample[i][1])] -= 1
+            slope[labels[i]] -= 1
             now = rate * (1 - step / steps)
             back = output @ slope
             output -= now * np.outer(mean, slope)

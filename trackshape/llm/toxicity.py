@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -65,16 +66,30 @@ class _Ftrl:
                 self.squares[at] = grown
 
 
+def _rows(sample: Iterable[tuple[str, int]]) -> Iterator[tuple[int, np.ndarray]]:
+    """The label and the distinct features of each text, the bias last."""
+    for part in batched(sample, 100):
+        labels = iter([int(label) for _, label in part])
+        for n, row, feature in _features(pa.array([text for text, _ in part], pa.large_string())):
+            pairs = np.unique(row << BITS | feature)
+            for at in np.split(pairs & ((1 << BITS) - 1), np.searchsorted(pairs >> BITS, np.arange(1, n))):
+                yield next(labels), np.append(at, 1 << BITS)
+
+
 def fit_toxicity(
     sample: Iterable[tuple[str, int]], passes: int = 6, alpha: float = 3.0, beta: float = 1.0, l1: float = 12.0, l2: float = 0.03
 ) -> ToxicityModel:
-    """Fit on ``(text, 0 or 1)`` rows; each text counts a feature once.  Without rows every score is a half."""
-    sample = list(sample)
-    labels = [int(label) for _, label in sample]
-    texts: list[np.ndarray] = []
-    for n, row, feature in _features(pa.array([text for text, _ in sample], pa.large_string())):
-        pairs = np.unique(row << BITS | feature)
-        texts += [np.append(x, 1 << BITS).astype(np.int32) for x in np.split(pairs & ((1 << BITS) - 1), np.searchsorted(pairs >> BITS, np.arange(1, n)))]
+    """Fit on ``(text, 0 or 1)`` rows; each text counts a feature once.  The rows are gone through twice.  Without rows every score is a half."""
+    # A step moves a coordinate by at most one, so rare ones never get past the L1 penalty and need no room.
+    seen = np.zeros((1 << BITS) + 1, np.int32)
+    for _, at in _rows(sample):
+        seen[at] += 1
+    often = passes * seen > l1
+    often[-1] = True
+    labels, texts = [], []
+    for label, at in _rows(sample):
+        labels.append(label)
+        texts.append(at[often[at]].astype(np.int32))
     state = _Ftrl(alpha, beta, l2)
     state.learn(texts, labels, passes, l1)
     w = state.weights(np.arange((1 << BITS) + 1), l1)
