@@ -196,17 +196,17 @@ def count_phrases(coded: DataFrame, min_count: int, group_suffixes: int) -> tupl
     """Counts of all words ``(language, hash, n)`` and of the phrases that occur ``min_count`` times, from ``(language, text)`` rows."""
     kinds = "language bigint, hash bigint, n bigint"
 
-    def total(counts: DataFrame) -> DataFrame:
-        return saved(counts.groupBy("hash").agg(F.first("language").alias("language"), F.sum("n").alias("n")))
+    def total(counts: DataFrame, least: int) -> DataFrame:
+        return saved(counts.groupBy("hash").agg(F.sum("n").alias("n")).filter(F.col("n") >= least))
 
-    each = total(coded.mapInArrow(_count(), kinds))
-    pairs = total(coded.mapInArrow(_count(HashFilter(each.filter(F.col("n") >= min_count))), kinds)).filter(F.col("n") >= min_count)
+    each = saved(coded.mapInArrow(_count(), kinds).groupBy("language", "hash").agg(F.sum("n").alias("n")))
+    pairs = total(coded.mapInArrow(_count(HashFilter(each.filter(F.col("n") >= min_count))), kinds), min_count)
     often = HashFilter(pairs)
 
     heavy, many = [], pairs.filter(F.col("n") > group_suffixes)
     while len(heavy) < MAX_WORDS - 2 and not many.isEmpty():
         heavy.append(HashFilter(many))
-        many = total(coded.mapInArrow(_longer(often, heavy), kinds)).filter(F.col("n") > group_suffixes)
+        many = total(coded.mapInArrow(_longer(often, heavy), kinds), group_suffixes + 1)
     suffixes = pairs.agg(F.sum("n")).first()[0] or 0
     parts = max(int(coded.sparkSession.conf.get("spark.sql.shuffle.partitions")), suffixes // group_suffixes + 1)
     packed = coded.mapInArrow(_suffixes(often, heavy, parts), "part int, suffixes binary")
