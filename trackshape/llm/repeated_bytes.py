@@ -31,6 +31,8 @@ from trackshape.llm.hash_filter import HashFilter
 MIN_BYTES = 400
 _GRAM = 16
 _NO_BREAKS = np.zeros(256, bool)
+#: A string travels as its start times this, plus the bytes that it has beyond the least number; they are fewer than a window.
+_LONGER = 64
 
 
 def _sliding(pick: np.ufunc, x: np.ndarray, size: int) -> np.ndarray:
@@ -122,23 +124,22 @@ def _strings(s: _Suffixes, i: np.ndarray, branching: HashFilter, min_bytes: int)
     each = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) + np.repeat(s.first[apart], n)
     start, end = np.concatenate([start, each]), np.concatenate([end, each + min_bytes])
     row = np.concatenate([row, np.repeat(s.row[apart], n)])
-    begin = s.block.rows[row]
-    return row, s.hash(start, end), start - begin, end - begin
+    return row, s.hash(start, end), (start - s.block.rows[row]) * _LONGER + end - start - min_bytes
 
 
 _CUT = "struct<spans:array<struct<start:bigint,end:bigint>>,kept:binary>"
 
 
-def _without(texts: pa.Array, covered: pa.Array) -> pa.Array:
+def _without(texts: pa.Array, covered: pa.Array, min_bytes: pa.Array) -> pa.Array:
     out = []
-    for text, spans in zip(texts, covered, strict=True):
+    for text, spans, least in zip(texts, covered, min_bytes, strict=True):
         if not spans.is_valid:
             out.append(None)
             continue
         data = text.as_py().encode()
-        start, end = (spans.values.field(i).to_numpy() for i in (0, 1))
-        order = np.argsort(start)
-        start, end = start[order], np.maximum.accumulate(end[order])
+        strings = np.sort(spans.values.to_numpy())
+        start = strings // _LONGER
+        end = np.maximum.accumulate(start + strings % _LONGER + least.as_py())
         new = np.flatnonzero(np.concatenate([[True], start[1:] > end[:-1]]))
         start, end = start[new], end[np.append(new[1:], len(end)) - 1]
         kept = b"".join(data[a:b] for a, b in zip([0, *end], [*start, len(data)], strict=True))
@@ -155,7 +156,7 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFr
     character).  All copies of a repeat go, the first one too, also within one
     text; overlapping copies count.  A null text is empty.  Repeated rows count
     as copies of each other, whatever their ids; other columns are ignored.
-    Strings are compared by 64-bit hashes.  ``min_bytes`` is at least 100.
+    Strings, and texts with their ids, are told apart by 64-bit hashes.  ``min_bytes`` is at least 100.
     """
     if min_bytes < 100:
         raise ValueError("min_bytes must be at least 100")
@@ -171,16 +172,15 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFr
     merged = docs.select("text").mapInArrow(_by_text(two, prefixes, min_bytes), "hash bigint, string bigint")
     branching = HashFilter(merged.groupBy("hash").agg(F.min("string").alias("a"), F.max("string").alias("b")).filter("a < b"))
 
-    keyed = docs.select(F.col("doc_id").cast("string").alias("id"), F.xxhash64("text").alias("text_hash"), "text")
-    place = pa.schema([("id", pa.string()), ("text_hash", pa.int64()), ("hash", pa.int64()), ("start", pa.int64()), ("end", pa.int64())])
+    docs = docs.withColumn("doc", F.xxhash64("doc_id", "text"))
+    place = pa.schema([("doc", pa.int64()), ("hash", pa.int64()), ("place", pa.int64())])
     step = _by_text(place, lambda s: _strings(s, s.remaining(repeated), branching, min_bytes), min_bytes)
-    strings = keyed.mapInArrow(step, "id string, text_hash bigint, hash bigint, start bigint, end bigint")
+    strings = docs.select("doc", "text").mapInArrow(step, "doc bigint, hash bigint, place bigint")
     often = strings.groupBy("hash").count().filter("count > 1").select("hash")
-    covered = strings.join(often, "hash").groupBy("id", "text_hash").agg(F.collect_set(F.struct("start", "end")).alias("covered"))
+    covered = strings.join(often, "hash").groupBy("doc").agg(F.collect_set("place").alias("covered"))
 
-    same = docs["doc_id"].cast("string").eqNullSafe(covered["id"]) & (F.xxhash64(docs["text"]) == covered["text_hash"])
     touched = F.when(F.col("covered").isNotNull(), F.col("text"))
-    joined = docs.join(covered, same, "left").withColumn("cut", F.arrow_udf(_without, _CUT)(touched, "covered"))
+    joined = docs.join(covered, "doc", "left").withColumn("cut", F.arrow_udf(_without, _CUT)(touched, "covered", F.lit(min_bytes)))
     return joined.select(
         "doc_id",
         F.coalesce("cut.spans", F.array().cast("array<struct<start:bigint,end:bigint>>")).alias("spans"),
