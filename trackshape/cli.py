@@ -25,6 +25,8 @@ import sys
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 REQUIRED = (
     "kafka.brokers",
@@ -79,7 +81,11 @@ def file_mode(settings: dict) -> bool:
 
 
 def _wire(spark: SparkSession, settings: dict, name: str, starting: str) -> tuple:
-    """Events, rule table, its changes, state folder, output folder and sink of job ``name``."""
+    """Events, a function that starts the rule log, its folder, state folder, output folder and sink of job ``name``.
+
+    Changes of the database come from one topic for each table, so they are put in the order of the server's log.
+    """
+    from trackshape.streaming import jobs as SJ
     from trackshape.operators.sizing import new_work_dir, prepare_session, shared_dir
     from trackshape.sources import tables as T
     from trackshape.streaming import sources as SS
@@ -100,8 +106,11 @@ def _wire(spark: SparkSession, settings: dict, name: str, starting: str) -> tupl
         url = f"jdbc:mysql://{settings['mysql.host']}:{settings['mysql.port']}"
         props = {"user": settings["mysql.username"], "password": settings["mysql.password"]}
         listed = rule_tables(settings)
-        snapshot = reduce(DataFrame.unionByName, [T.read_rule_table_jdbc(spark, f"{url}/{db}", table, props) for db, table in listed])
         server = settings.get("mysql.server", "mysql_binlog_source")
+        tables = [
+            T.read_rule_table_jdbc(spark, f"{url}/{db}", table, props).withColumn("topic", F.lit(f"{server}.{db}.{table}")) for db, table in listed
+        ]
+        snapshot = reduce(DataFrame.unionByName, tables)
         topic = settings.get("rules.changes.topic") or ",".join(f"{server}.{db}.{table}" for db, table in listed)
         changes = SS.kafka_change_stream(spark, brokers, topic)
         out_dir = f"{base}/out"
@@ -110,7 +119,12 @@ def _wire(spark: SparkSession, settings: dict, name: str, starting: str) -> tupl
         def sink(df: DataFrame) -> None:
             SS.write_values(df, out_topic, "kafka", {"kafka.bootstrap.servers": brokers})
 
-    return events, snapshot, changes, base, out_dir, sink
+    log_dir = f"{base}/rule_log"
+
+    def start_log(trigger: str | None = None) -> StreamingQuery:
+        return SJ.start_rule_log(snapshot, changes, log_dir, f"{base}/ckpt/rule_log", trigger, by_commit=not file_mode(settings))
+
+    return events, start_log, log_dir, base, out_dir, sink
 
 
 def run_job(spark: SparkSession, settings: dict, trigger: str | None = "60 seconds", wait: bool = True) -> str:
@@ -121,24 +135,38 @@ def run_job(spark: SparkSession, settings: dict, trigger: str | None = "60 secon
     """
     from trackshape.streaming import jobs as SJ
 
-    events, snapshot, changes, base, out_dir, sink = _wire(spark, settings, "track_job", "latest")
+    events, start_log, log_dir, base, out_dir, sink = _wire(spark, settings, "track_job", "latest")
     # Events start only when the rule log holds all changes that have arrived by now.
-    SJ.start_rule_log(snapshot, changes, f"{base}/rule_log", f"{base}/ckpt/rule_log", None).awaitTermination()
-    if trigger is not None:
-        SJ.start_rule_log(snapshot, changes, f"{base}/rule_log", f"{base}/ckpt/rule_log", trigger)
-    live_q = SJ.start_live_rules(events, f"{base}/rule_log", out_dir, f"{base}/ckpt/live", trigger, sink=sink)
+    start_log().awaitTermination()
+    running = [start_log(trigger)] if trigger is not None else []
+    running.append(SJ.start_live_rules(events, log_dir, out_dir, f"{base}/ckpt/live", trigger, sink=sink))
     if wait:
-        live_q.awaitTermination()
+        end_together(running)
     return out_dir
 
 
+def end_together(running: list[StreamingQuery]) -> None:
+    """Wait until one of the queries ends, then stop the others and raise what ended it.
+
+    Without its rule log the live job would go on under old rules.
+    """
+    while all(q.isActive for q in running):
+        for q in running:
+            q.awaitTermination(1)
+    for q in running:
+        q.stop()
+    for q in running:
+        if q.exception() is not None:
+            raise q.exception()
+
+
 def run_batch(spark: SparkSession, settings: dict) -> DataFrame:
     """Handle all records that arrived since the last run, and return the balance of all runs."""
     from trackshape.streaming import jobs as SJ
 
-    events, snapshot, changes, base, out_dir, sink = _wire(spark, settings, "track_batch", "earliest")
-    SJ.start_rule_log(snapshot, changes, f"{base}/rule_log", f"{base}/ckpt/rule_log").awaitTermination()
-    SJ.start_track_batch(events, f"{base}/rule_log", out_dir, f"{base}/ckpt/batch", sink=sink).awaitTermination()
+    events, start_log, log_dir, base, out_dir, sink = _wire(spark, settings, "track_batch", "earliest")
+    start_log().awaitTermination()
+    SJ.start_track_batch(events, log_dir, out_dir, f"{base}/ckpt/batch", sink=sink).awaitTermination()
     return SJ.track_balance(spark, out_dir)
 
 

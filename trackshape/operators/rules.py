@@ -28,6 +28,12 @@ CHANGE_RECORD = (
 )
 
 
+#: The file names of a database server's change log end in their number.
+LOG_FILE_NUMBER = r"([0-9]+)$"
+#: What puts changes in order.  Positions in the server's log count first; feeds of one topic leave them NULL and follow ``seq``.
+APPLY_ORDER = ["log_number", "log_pos", "seq", "id_order"]
+
+
 # ---------------------------------------------------------------- change records
 
 
@@ -36,9 +42,11 @@ def parse_change_records(binlog: DataFrame) -> DataFrame:
 
     Adds ``readable`` (the text is one JSON object) and ``rec``, the parsed
     Debezium-style record (``before``/``after`` images, ``op``, ``source``).
+    The ``topic`` of a record is kept if there is one.
     """
     readable = J.is_json_object(F.col("value"))
     return binlog.select(
+        *[c for c in binlog.columns if c == "topic"],
         "seq",
         "arrived_at",
         "value",
@@ -129,7 +137,7 @@ def latest_rules(snapshot: DataFrame, binlog: DataFrame) -> DataFrame:
 
 def latest_from_changes(changes: DataFrame) -> DataFrame:
     """Last rule text of each name from changes ``(seq, id_order, event_name, ta_format)``."""
-    order = F.struct("seq", "id_order")
+    order = F.struct(*[c for c in APPLY_ORDER if c in changes.columns])
     return changes.groupBy("event_name").agg(
         F.max_by("ta_format", order).alias("ta_format"),
         F.max("seq").alias("last_seq"),
@@ -147,35 +155,41 @@ def rule_validity_intervals(snapshot: DataFrame, binlog: DataFrame) -> DataFrame
 
 
 def intervals_from_changes(changes: DataFrame) -> DataFrame:
-    """Validity intervals from changes ``(seq, id_order, event_name, ta_format, valid_from)``."""
-    last_snapshot = Window.partitionBy("event_name", "seq").orderBy(F.col("id_order").desc())
+    """Validity intervals from changes ``(seq, id_order, event_name, ta_format, valid_from)``.
+
+    Changes of several topics also have ``log_number`` and ``log_pos``.  One that
+    arrives after a later change of its name was never in force and is left out.
+    Columns other than ``id_order`` are kept.
+    """
+    order = [c for c in APPLY_ORDER if c in changes.columns]
+    last_snapshot = Window.partitionBy("event_name", F.col("seq") == 0).orderBy(F.col("id_order").desc())
     versions = (
         changes.withColumn("_n", F.row_number().over(last_snapshot))
         .where((F.col("seq") > 0) | (F.col("_n") == 1))
         .drop("_n", "id_order")
     )
-    by_name = Window.partitionBy("event_name").orderBy("seq")
-    return versions.select(
-        "event_name",
-        "seq",
-        "ta_format",
-        "valid_from",
-        F.lead("valid_from").over(by_name).alias("valid_to"),
-    )
+    order.remove("id_order")
+    later = Window.partitionBy("event_name").orderBy(*order).rowsBetween(1, Window.unboundedFollowing)
+    known = [c for c in versions.columns if c not in ("event_name", "seq", "ta_format", "valid_from")]
+    intervals = versions.select("event_name", "seq", "ta_format", "valid_from", F.min("valid_from").over(later).alias("valid_to"), *known)
+    return intervals.where(F.col("valid_from").isNull() | F.col("valid_to").isNull() | (F.col("valid_from") <= F.col("valid_to")))
 
 
 def changes_from_log(log: DataFrame) -> DataFrame:
-    """Changes naming an event from a rule log ``(seq, source_id, op, event_name, ta_format, arrived_at)``.
+    """Changes naming an event from a rule log ``(seq, source_id, event_name, ta_format, arrived_at, log_number, log_pos)``.
 
-    Snapshot rows (seq 0) are ordered by their row id; logged rows by seq.
+    Copied table rows (op ``r``) come first, by their row id; logged rows by
+    their place in the server's log if it is given, then by seq.
     """
-    is_snapshot = F.col("seq") == 0
+    is_snapshot = F.col("op") == "r"
     return log.where(F.col("event_name").isNotNull()).select(
-        "seq",
+        F.when(is_snapshot, F.lit(0).cast("bigint")).otherwise(F.col("seq")).alias("seq"),
         F.when(is_snapshot, F.col("source_id")).otherwise(F.lit(0)).cast("bigint").alias("id_order"),
         "event_name",
         "ta_format",
         F.when(is_snapshot, F.lit(None)).otherwise(F.col("arrived_at")).cast("timestamp").alias("valid_from"),
+        "log_number",
+        "log_pos",
     )
 
 

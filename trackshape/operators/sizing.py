@@ -87,3 +87,15 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """Paths that match a glob pattern, on any storage that Spark reads."""
     fs, pattern_path = _file_system(spark, pattern)
     return [str(status.getPath()) for status in fs.globStatus(pattern_path) or []]
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, on any storage that Spark reads."""
+    fs, folder = _file_system(spark, path)
+    return fs.exists(folder) and fs.getFileStatus(folder).isDirectory()
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder; only for folders that the caller itself wrote in this run."""
+    fs, folder = _file_system(spark, path)
+    fs.delete(folder, True)

@@ -2,10 +2,10 @@
 
 Rules are data.  :func:`start_rule_log` appends the snapshot (once) and every
 change record to a rule-log table; each micro-batch of :func:`start_live_rules`
-reads that log, takes for every event the rule version in force at its
-arrival, and converts it.  A rule edit therefore reaches the next batch
-without a restart.  The position read in the log is kept for each batch, so a
-replayed batch gets the same versions again.
+adds what is new in that log to its rule versions, takes for every event the
+one in force at its arrival, and converts it.  A rule edit therefore reaches the
+next batch without a restart.  The versions are kept for each batch, so a
+replayed batch gets the same ones again.
 
 Outputs are written per batch id with overwrite, so a batch replayed after a
 failure replaces its own files: the track output is at least once end to end
@@ -15,6 +15,8 @@ under locations the caller passes (on a cluster, a shared folder).
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -24,10 +26,15 @@ from trackshape.functions import json as J
 from trackshape.operators import rule_checks as RC
 from trackshape.operators import rules as R
 from trackshape.operators import reshape as RS
-from trackshape.operators.sizing import matching_paths, path_exists
+from trackshape.operators.sizing import matching_paths, path_exists, remove_folder
 from trackshape.settings import DEFAULT_OPTIONS, ReshapeOptions
 
-RULE_LOG_COLUMNS = ["seq", "source_id", "op", "event_name", "ta_format", "arrived_at"]
+#: ``topic`` tells feeds apart; the ``log_`` columns are the place in the database server's log; ``logged`` is the day of logging.
+RULE_LOG = {
+    "topic": "string", "seq": "bigint", "source_id": "bigint", "op": "string", "event_name": "string", "ta_format": "string",
+    "arrived_at": "timestamp", "log_file": "string", "log_number": "bigint", "log_pos": "bigint",
+    "usable": "boolean", "value": "string", "logged": "date",
+}
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -43,38 +50,85 @@ def _trigger(writer, trigger: str | None):
 
 
 def load_snapshot_once(snapshot: DataFrame, log_dir: str) -> None:
-    """Write the rule table snapshot to the rule log (seq 0, op ``r``) unless it is already there."""
-    target = f"{log_dir}/snapshot"
+    """Write the rule table snapshot to the rule log (seq 0, op ``r``) unless it is already there.
+
+    Rows of several tables carry the ``topic`` of their changes.
+    """
+    _copy_rows(snapshot, f"{log_dir}/snapshot", 0)
+
+
+def copy_slice(rows: DataFrame, log_dir: str, number: int, seq: int) -> None:
+    """Write slice ``number`` of a rule table to the rule log, as it was right after change ``seq``, unless it is there.
+
+    A large table is copied in slices while edits go on; a row belongs to the
+    slice that its id leaves as remainder.  :func:`start_rule_log` then leaves out
+    the changes that a slice already holds.
+    """
+    spark = rows.sparkSession
+    _copy_rows(rows, f"{log_dir}/slices/{number}", seq)
+    if not _exists(spark, f"{log_dir}/slice_positions/{number}"):
+        # A copy that an earlier start left keeps the position it was read at.
+        spark.createDataFrame([(number, seq)], "slice int, copied bigint").write.mode("overwrite").parquet(f"{log_dir}/slice_positions/{number}")
+
+
+def _copy_rows(snapshot: DataFrame, target: str, seq: int) -> None:
     if _exists(snapshot.sparkSession, target):
         return
-    rows = snapshot.select(
-        F.lit(0).cast("bigint").alias("seq"),
-        F.col("id").alias("source_id"),
-        F.lit("r").alias("op"),
-        "event_name",
-        "ta_format",
-        F.lit(None).cast("timestamp").alias("arrived_at"),
-    )
-    rows.write.mode("overwrite").parquet(target)
+    known = {"seq": F.lit(seq), "source_id": F.col("id"), "op": F.lit("r"), "usable": F.lit(True)}
+    known |= {c: F.col(c) for c in ("topic", "event_name", "ta_format") if c in snapshot.columns}
+    snapshot.select(*_log_columns(known)).drop("logged").write.mode("overwrite").parquet(target)
+
+
+def _log_columns(known: dict) -> list:
+    return [known.get(name, F.lit(None)).cast(kind).alias(name) for name, kind in RULE_LOG.items()]
+
 
+def change_log_rows(changes: DataFrame, by_commit: bool = False) -> DataFrame:
+    """Rule-log rows of change records; those that do not parse or carry no op are marked as not ``usable``.
 
-def change_log_rows(changes: DataFrame) -> DataFrame:
-    """Rule-log rows of change records that parse and carry an op."""
-    return R.rule_change_log(changes).select(*RULE_LOG_COLUMNS)
+    With ``by_commit`` the rows keep their position in the server's log, and
+    records without one are not usable either.
+    """
+    parsed = R.parse_change_records(changes)
+    rec, number = F.col("rec"), F.regexp_extract("rec.source.file", R.LOG_FILE_NUMBER, 1).try_cast("bigint")
+    usable = rec["op"].isNotNull()
+    known = {
+        "seq": F.col("seq"), "source_id": F.coalesce("rec.after.id", "rec.before.id"), "op": rec["op"], "arrived_at": F.col("arrived_at"),
+        "event_name": F.col("rec.after.event_name"), "ta_format": F.col("rec.after.ta_format"), "logged": F.current_date(),
+    }
+    if "topic" in changes.columns:
+        known["topic"] = F.col("topic")
+    if by_commit:
+        usable = usable & number.isNotNull() & rec["source"]["pos"].isNotNull()
+        known |= {"log_file": rec["source"]["file"], "log_number": number, "log_pos": rec["source"]["pos"]}
+    usable = F.coalesce(usable, F.lit(False))
+    return parsed.select(*_log_columns(known | {"usable": usable, "value": F.when(~usable, F.col("value"))}))
 
 
 def start_rule_log(
-    snapshot: DataFrame, changes: DataFrame, log_dir: str, checkpoint: str, trigger: str | None = None
+    snapshot: DataFrame | None, changes: DataFrame, log_dir: str, checkpoint: str, trigger: str | None = None, by_commit: bool = False
 ) -> StreamingQuery:
-    """Load the snapshot once, then append parsed change records to ``log_dir/changes``.
+    """Load the snapshot once, then append change records to ``log_dir/changes``.
 
     The file sink commits each batch exactly once through its own metadata
     log, so a restart on the same checkpoint neither loses nor repeats rows.
+    ``changes`` may follow several topics, each with its own position in the
+    checkpoint.  Their offsets cannot be compared, so such a log needs
+    ``by_commit``: rules then follow the order of the server's log.
+    ``snapshot`` is None where :func:`copy_slice` has copied the table.
     """
-    load_snapshot_once(snapshot, log_dir)
+    rows = change_log_rows(changes, by_commit)
+    if snapshot is None:
+        positions = matching_paths(changes.sparkSession, f"{log_dir}/slice_positions/*")
+        copied = F.broadcast(changes.sparkSession.read.parquet(*positions))
+        rows = rows.join(copied, F.pmod("source_id", F.lit(len(positions))) == F.col("slice"), "left")
+        rows = rows.where("copied is null or seq > copied").drop("slice", "copied")
+    else:
+        load_snapshot_once(snapshot, log_dir)
     writer = (
-        change_log_rows(changes)
+        rows
         .writeStream.format("parquet")
+        .partitionBy("logged")
         .option("path", f"{log_dir}/changes")
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
@@ -93,34 +147,128 @@ def start_change_feed(changes: DataFrame, out_dir: str, checkpoint: str, trigger
     return _trigger(changes.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint), trigger).start()
 
 
-def read_rule_log(spark: SparkSession, log_dir: str) -> DataFrame:
-    """The rule log as one table: snapshot rows, then every committed change row."""
-    snap = spark.read.parquet(f"{log_dir}/snapshot").select(*RULE_LOG_COLUMNS)
+def _read_log(spark: SparkSession, log_dir: str) -> DataFrame:
+    reader = spark.read.schema(", ".join(f"{name} {kind}" for name, kind in RULE_LOG.items()))
+    snap = reader.parquet(*(matching_paths(spark, f"{log_dir}/slices/*") or [f"{log_dir}/snapshot"]))
     changes_dir = f"{log_dir}/changes"
-    if not path_exists(spark, f"{changes_dir}/_spark_metadata"):
-        return snap
-    return snap.unionByName(spark.read.parquet(changes_dir).select(*RULE_LOG_COLUMNS))
+    return snap.unionByName(reader.parquet(changes_dir)) if path_exists(spark, f"{changes_dir}/_spark_metadata") else snap
 
 
-# ---------------------------------------------------------------- live reshaping
+def read_rule_log(spark: SparkSession, log_dir: str) -> DataFrame:
+    """The rule log as one table: snapshot rows, then every committed change row that is usable."""
+    return _read_log(spark, log_dir).where("usable").drop("usable", "value")
 
 
-def rule_log_position(spark: SparkSession, log_dir: str, path: str) -> int:
-    """The last ``seq`` of the rule log that one batch uses, kept at ``path`` so that a replay uses the same."""
-    if not _exists(spark, path):
-        read_rule_log(spark, log_dir).agg(F.coalesce(F.max("seq"), F.lit(0)).alias("seq")).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path).first()["seq"]
+def read_unusable_changes(spark: SparkSession, log_dir: str) -> DataFrame:
+    """Change records that the rule log set aside, with their text."""
+    return _read_log(spark, log_dir).where("not usable").select("topic", "seq", "arrived_at", "value")
 
 
-def live_batch(
-    spark: SparkSession, batch: DataFrame, log_dir: str, last_seq: int, opts: ReshapeOptions = DEFAULT_OPTIONS
-) -> DataFrame:
-    """Outcome of one micro-batch of events under the rule versions logged up to ``last_seq``."""
-    from trackshape.sources.tables import spread
+def merged_rules(log: DataFrame) -> DataFrame:
+    """The last rule text of each event name over all topics of a rule log, with the topic and place of that change."""
+    copied = F.col("op") == "r"
+    order = F.struct("log_number", "log_pos", F.when(~copied, F.col("seq")), F.when(copied, F.col("source_id")))
+    last = F.max_by(F.struct("ta_format", "topic", "log_file", "log_pos"), order)
+    return log.where("event_name is not null").groupBy("event_name").agg(last.alias("last")).select("event_name", "last.*")
+
+
+# ---------------------------------------------------------------- rule versions of the live job
+
+
+class RuleVersions:
+    """Compiled rule versions for one live batch after another.
+
+    Each batch adds the changes logged since the one before to the versions
+    that this one left, so its cost follows the number of names, not of past
+    edits.  A version that ended more than ``keep`` before the newest record is
+    forgotten; for a batch with older records, all are built from the log again.
+    What a batch uses is kept below ``folder``, so a replay uses the same.
+    """
+
+    def __init__(self, spark: SparkSession, log_dir: str, folder: str, opts: ReshapeOptions, keep: str):
+        self.spark, self.log_dir, self.folder, self.opts, self.keep = spark, log_dir, folder, opts, keep
+        self.made: list[str] = []
+
+    def _read(self, batch_id: int, part: str) -> DataFrame | None:
+        path = f"{self.folder}/batch={batch_id}/{part}"
+        return self.spark.read.parquet(path) if _exists(self.spark, path) else None
+
+    def _write(self, rows: DataFrame, batch_id: int, part: str) -> DataFrame:
+        path = f"{self.folder}/batch={batch_id}/{part}"
+        rows.coalesce(1).write.mode("overwrite").parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path)
+
+    def _positions(self, batch_id: int) -> tuple[DataFrame, DataFrame]:
+        """For each topic, the last change that the batch uses, and the changes logged since the batch before."""
+        log, before = read_rule_log(self.spark, self.log_dir), self._read(batch_id - 1, "positions")
+        if before is not None:
+            # Whole days of the log that earlier batches have read are not read again.
+            log = log.where(F.col("logged") >= F.lit(before.agg(F.max("logged")).first()[0] or datetime.date.min))
+        upto = self._read(batch_id, "positions")
+        if upto is None:
+            seen = log.where("op <> 'r'").select("topic", "seq", "logged")
+            seen = seen if before is None else seen.unionByName(before)
+            upto = self._write(seen.groupBy("topic").agg(F.max("seq").alias("seq"), F.max("logged").alias("logged")), batch_id, "positions")
+        log = _up_to(log, upto, "op = 'r' or seq <= last")
+        return upto, log if before is None else _up_to(log, before, "last is null or seq > last")
+
+    def of(self, batch_id: int) -> DataFrame:
+        """Versions for batch ``batch_id``; see :func:`trackshape.operators.reshape.compile_intervals`."""
+        if not path_exists(self.spark, f"{self.folder}/batch={batch_id}"):
+            self.made.append(f"{self.folder}/batch={batch_id}")
+        kept = self._read(batch_id, "versions")
+        if kept is None:
+            changes = R.changes_from_log(self._positions(batch_id)[1])
+            before, newest = self._read(batch_id - 1, "versions"), self._read(batch_id - 1, "newest")
+            if before is None:
+                compiled = R.compiled_rules(R.intervals_from_changes(changes), self.opts)
+            else:
+                old = before.drop("valid_to", "rule_ok", "specs").withColumn("id_order", F.lit(0).cast("bigint"))
+                texts = before.select("ta_format", "rule_ok", "specs").where("ta_format is not null")
+                fresh = R.compiled_rules(changes.select("ta_format").where("ta_format is not null").distinct(), self.opts)
+                texts = texts.unionByName(fresh).dropDuplicates(["ta_format"])
+                compiled = R.intervals_from_changes(old.unionByName(changes)).join(texts, "ta_format", "left")
+            if newest is not None:
+                ended = F.col("valid_to") < F.lit(newest.first()[0]) - F.expr(f"interval {self.keep}")
+                compiled = compiled.where(~F.coalesce(ended, F.lit(False)))
+            kept = self._write(compiled, batch_id, "versions")
+        return self._named(kept)
+
+    def all_of(self, batch_id: int) -> DataFrame:
+        """The same with all versions ever logged."""
+        log = _up_to(read_rule_log(self.spark, self.log_dir), self._read(batch_id, "positions"), "op = 'r' or seq <= last")
+        return RS.compile_intervals(R.intervals_from_changes(R.changes_from_log(log)), self.opts)
+
+    def forgot(self, batch_id: int, oldest: datetime.datetime | None) -> bool:
+        """Whether versions for a record as old as ``oldest`` may be missing."""
+        newest = self._read(batch_id - 1, "newest")
+        if newest is None or oldest is None:
+            return False
+        return newest.select(F.lit(oldest) < F.col("newest") - F.expr(f"interval {self.keep}")).first()[0]
+
+    def done(self, batch_id: int, newest: datetime.datetime | None) -> None:
+        """Note the newest record seen, and clear what this run wrote for batches that can't be replayed any more."""
+        before = self._read(batch_id - 1, "newest")
+        seen = [t for t in (newest, before and before.first()[0]) if t is not None]
+        if seen:
+            self._write(self.spark.createDataFrame([(max(seen),)], "newest timestamp"), batch_id, "newest")
+        while len(self.made) > 2:
+            remove_folder(self.spark, self.made.pop(0))
+
+    @staticmethod
+    def _named(versions: DataFrame) -> DataFrame:
+        return versions.select(
+            F.col("event_name").alias("rule_name"), "ta_format", F.col("seq").alias("rule_seq"), "valid_from", "valid_to", "rule_ok", "specs"
+        )
 
-    log = read_rule_log(spark, log_dir).where(F.col("seq") <= last_seq)
-    intervals = R.intervals_from_changes(R.changes_from_log(log))
-    return RS.reshape_events(spread(batch), RS.compile_intervals(intervals, opts), opts)
+
+def _up_to(log: DataFrame, positions: DataFrame, condition: str) -> DataFrame:
+    """Rows of ``log`` that meet a condition on their ``seq`` and the ``last`` one of their topic in ``positions``."""
+    last = F.broadcast(positions.select(F.col("topic").alias("_topic"), F.col("seq").alias("last")))
+    return log.join(last, F.col("topic").eqNullSafe(F.col("_topic")), "left").where(condition).drop("_topic", "last")
+
+
+# ---------------------------------------------------------------- live reshaping
 
 
 def start_live_rules(
@@ -131,6 +279,7 @@ def start_live_rules(
     trigger: str | None = "60 seconds",
     opts: ReshapeOptions = DEFAULT_OPTIONS,
     sink=None,
+    keep: str = "1 day",
 ) -> StreamingQuery:
     """Reshape an event stream continuously with the rules in the rule log.
 
@@ -139,14 +288,23 @@ def start_live_rules(
     both with ``rule_seq``, the rule change they were judged under.
     ``sink``, when given, also receives each batch's track records (for
     example :func:`trackshape.streaming.sources.write_values` to a topic).
+    ``keep`` is how long ended rule versions stay at hand (:class:`RuleVersions`).
     """
+    from trackshape.sources.tables import spread
+
+    versions = RuleVersions(events.sparkSession, log_dir, f"{out_dir}/rule_versions", opts, keep)
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        last_seq = rule_log_position(spark, log_dir, f"{out_dir}/rule_positions/batch={batch_id}")
-        outcome = live_batch(spark, batch, log_dir, last_seq, opts).select(
-            *RS.RECORD_KEY, "is_object", "route", "track", "reason", "target", "rule_seq", "kafka_ts", "value"
-        ).persist()
+        def judged(rules: DataFrame) -> DataFrame:
+            return RS.reshape_events(spread(batch), rules, opts).select(
+                *RS.RECORD_KEY, "is_object", "route", "track", "reason", "target", "rule_seq", "kafka_ts", "value"
+            ).persist()
+
+        outcome = judged(versions.of(batch_id))
+        oldest, newest = outcome.agg(F.min("kafka_ts"), F.max("kafka_ts")).first()
+        if versions.forgot(batch_id, oldest):
+            outcome.unpersist()
+            outcome = judged(versions.all_of(batch_id))
         tracks = RS.track_records(outcome, "rule_seq")
         rejects = RS.rejected_records(outcome, "rule_seq")
         tracks.write.mode("overwrite").parquet(f"{out_dir}/tracks/batch={batch_id}")
@@ -154,6 +312,7 @@ def start_live_rules(
         if sink is not None:
             sink(tracks)
         outcome.unpersist()
+        versions.done(batch_id, newest)
 
     writer = events.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
     return _trigger(writer, trigger).start()

@@ -8,11 +8,12 @@ the same.
 
 from __future__ import annotations
 
-import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trackshape.operators.sizing import is_folder
 from trackshape.sources import tables as T
 
 
@@ -49,7 +50,7 @@ def file_stream(spark: SparkSession, location: str, schema, max_files: int | Non
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    if location.endswith(".parquet") and not os.path.isdir(location.removeprefix("file:")):
+    if location.endswith(".parquet") and not is_folder(spark, location):
         folder, name = location.rsplit("/", 1)
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(location)
@@ -62,9 +63,9 @@ def file_event_stream(spark: SparkSession, location: str, max_files: int | None
 
 
 def kafka_change_stream(spark: SparkSession, brokers: str, topic: str, starting: str = "earliest") -> DataFrame:
-    """Rule change records from a Debezium topic, as ``(seq, arrived_at, value)``.
+    """Rule change records from Debezium topics, separated by commas, as ``(topic, seq, arrived_at, value)``.
 
-    ``seq`` orders records of the (single-partition) change topic by offset.
+    ``seq`` orders the records of one (single-partition) topic by offset.
     """
     raw = (
         spark.readStream.format("kafka")
@@ -74,7 +75,7 @@ def kafka_change_stream(spark: SparkSession, brokers: str, topic: str, starting:
         .load()
     )
     return raw.select(
-        (F.col("offset") + 1).alias("seq"), F.col("timestamp").alias("arrived_at"), F.col("value").cast("string").alias("value")
+        "topic", (F.col("offset") + 1).alias("seq"), F.col("timestamp").alias("arrived_at"), F.col("value").cast("string").alias("value")
     )
 
 
@@ -84,6 +85,12 @@ def file_change_stream(spark: SparkSession, location: str, max_files: int | None
     return file_stream(spark, location, schema, max_files).select(*T.BINLOG_COLUMNS)
 
 
+def change_topics(streams: dict[str | None, DataFrame]) -> DataFrame:
+    """Change records of several topics as one stream that keeps a position for each."""
+    named = [stream.withColumn("topic", F.lit(topic).cast("string")) for topic, stream in streams.items()]
+    return reduce(DataFrame.unionByName, named)
+
+
 def write_values(df: DataFrame, target: str, fmt: str = "text", options: dict | None = None) -> None:
     """Write the ``value`` column, value only: one message per value to a topic, or one line per value.
 
