@@ -246,7 +246,7 @@ def delimited_items(text: Column) -> Column:
     NULL and empty text are rejected (NULL).
     """
     body = F.substring(text, 1, F.length(text) - 1)
-    kept = F.regexp_replace(body, ",+$", "")
+    kept = F.regexp_replace(body, r",+\z", "")
     return (
         F.when(F.length(text) < 1, F.lit(None))
         .when(body == "", F.array(F.lit("")))

@@ -23,9 +23,12 @@ def is_json_object(text: Column) -> Column:
     with a second item makes any trailing text a parse error.  Single-quoted
     keys and strings are accepted, unquoted keys are not.  Never null.
     """
-    keys_ok = F.json_object_keys(text).isNotNull()
-    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2
-    return F.coalesce(keys_ok & alone, F.lit(False))
+    return F.coalesce(F.json_object_keys(text).isNotNull() & is_one_value(text), F.lit(False))
+
+
+def is_one_value(text: Column) -> Column:
+    """True when ``text`` is one JSON value with nothing behind it; NULL or false otherwise."""
+    return F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2
 
 
 def parse_fields(text: Column) -> Column:
@@ -67,9 +70,13 @@ def json_kind(v: Column) -> Column:
 
     SQL NULL (a missing member) stays NULL.
     """
-    t = F.schema_of_variant(v)
+    return kind_of_schema(F.schema_of_variant(v))
+
+
+def kind_of_schema(t: Column) -> Column:
+    """The same from the schema text of a variant."""
     return (
-        F.when(v.isNull(), F.lit(None).cast("string"))
+        F.when(t.isNull(), F.lit(None).cast("string"))
         .when(t == "STRING", "string")
         .when(t == "BOOLEAN", "boolean")
         .when(t == "VOID", "null")

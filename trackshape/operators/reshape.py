@@ -40,20 +40,19 @@ def parse_events(raw: DataFrame, opts: ReshapeOptions = DEFAULT_OPTIONS) -> Data
     ``raw_name`` is the name field as text (NULL when missing or JSON null);
     ``route`` maps the raw reminder names to their shared rule name.
     """
-    is_object = J.is_json_object(F.col("value"))
-    parsed = raw.withColumn("is_object", is_object).withColumn(
-        "_fields", F.when(F.col("is_object"), J.parse_fields(F.col("value")))
+    parsed = raw.withColumn("_fields", J.parse_fields(F.col("value"))).withColumn(
+        "is_object", F.coalesce(F.col("_fields").isNotNull() & J.is_one_value(F.col("value")), F.lit(False))
     )
-    keyed = parsed.withColumn("fk", J.last_keys(F.col("_fields"))).withColumn(
-        "fv", J.last_values(F.col("_fields"))
-    ).withColumn("ft", F.when(F.col("is_object"), J.long_number_texts(F.col("value")))).drop("_fields")
+    members = F.when(F.col("is_object"), F.col("_fields"))
+    keyed = parsed.withColumn("fk", J.last_keys(members)).withColumn("fv", J.last_values(members)).withColumn("ft", F.when(F.col("is_object"), J.long_number_texts(F.col("value")))).drop("_fields")
     name = J.variant_text(J.lookup(F.col("fk"), F.col("fv"), F.lit(opts.name_field)))
     return keyed.withColumn("raw_name", name).withColumn("route", C.alias_route(F.col("raw_name"), opts))
 
 
-def member_text(v: Column, name: Column) -> Column:
-    """Text of member ``name`` with the variant ``v``; an integer keeps all its digits."""
-    digits = F.when(F.col("ft").isNotNull() & (J.json_kind(v) == "number"), J.lookup(F.col("fk"), F.col("ft"), name))
+def member_text(v: Column, name: Column, schema: Column | None = None) -> Column:
+    """Text of member ``name`` with the variant ``v`` (and its schema, if known); an integer keeps all its digits."""
+    is_number = J.kind_of_schema(F.schema_of_variant(v) if schema is None else schema) == "number"
+    digits = F.when(F.col("ft").isNotNull() & is_number, J.lookup(F.col("fk"), F.col("ft"), name))
     return F.when(F.regexp_like(digits, F.lit(r"^-?[0-9]+\z")), digits).otherwise(J.variant_text(v))
 
 
@@ -95,32 +94,83 @@ def compile_intervals(intervals: DataFrame, opts: ReshapeOptions = DEFAULT_OPTIO
     )
 
 
+#: A name may have fewer than two to the power of this many versions.
+_VERSION_BITS = 24
+
+
 def attach_rules(events: DataFrame, rule_specs: DataFrame) -> DataFrame:
-    """Left-join parsed events to rule specs on the route; as-of when specs carry intervals.
+    """Left-join parsed events to the rule of their route; as-of when rules carry intervals.
 
     The rule side is broadcast when its size is bounded, so events are never
     shuffled.  With ``valid_from``/``valid_to`` columns, an event gets the
-    version whose interval holds its arrival time ``kafka_ts``.
+    version in force at its arrival time ``kafka_ts``.  All versions of a name
+    are one sorted array, so an event meets one row and searches it by halves.
+    Adds the columns ``ta_format``, ``rule_seq``, ``rule_ok`` and ``specs`` of the
+    rules, as far as they have them; ``specs`` come grouped by how they convert.
     """
-    specs = broadcast_if_bounded(rule_specs)
-    cond = F.col("route") == F.col("rule_name")
-    if "valid_from" in rule_specs.columns:
-        started = F.col("valid_from").isNull() | (F.col("valid_from") <= F.col("kafka_ts"))
-        cond = cond & started & (F.col("valid_to").isNull() | (F.col("kafka_ts") < F.col("valid_to")))
-    return events.join(specs, cond, "left").select(*events.columns, "ta_format", "rule_seq", "rule_ok", "specs")
+    carried = [c for c in ("ta_format", "rule_seq", "rule_ok", "specs") if c in rule_specs.columns]
+    if "specs" in carried:
+        rule_specs = rule_specs.withColumn("specs", cached_expression("grouped_specs", lambda: grouped_specs(F.col("specs"))))
+    if "valid_from" not in rule_specs.columns:
+        specs = broadcast_if_bounded(rule_specs.select("rule_name", *carried))
+        return events.join(specs, F.col("route") == F.col("rule_name"), "left").select(*events.columns, *carried)
+    started = F.coalesce("valid_from", F.lit("0001-01-01").cast("timestamp")).alias("started")
+    lasting = rule_specs.where("valid_from is null or valid_to is null or valid_from < valid_to")
+    histories = lasting.groupBy("rule_name").agg(F.sort_array(F.collect_list(F.struct(started, *carried))).alias("_versions"))
+    versions, steps = F.col("_versions"), F.array(*[F.lit(1 << bit) for bit in reversed(range(_VERSION_BITS))])
+
+    def further(n: Column, step: Column) -> Column:
+        return F.when(F.get(versions, n + step - 1)["started"] <= F.col("kafka_ts"), n + step).otherwise(n)
+
+    joined = events.join(broadcast_if_bounded(histories), F.col("route") == F.col("rule_name"), "left")
+    found = joined.withColumn("_version", F.get(versions, F.aggregate(steps, F.lit(0), further) - 1))
+    return found.select(*events.columns, *[F.col(f"_version.{c}").alias(c) for c in carried])
 
 
 # ---------------------------------------------------------------- conversion
 
 
+def _is_mode(s: Column, mode: str) -> Column:
+    return (s["type"] == "JSONARRAY") & (s["mode"] == mode)
+
+
+#: Specs are converted group by group, so that each runs only the expressions of its own type.
+_GROUPS = {
+    "texts": lambda s: s["type"] == "String",
+    "numbers": lambda s: s["type"] == "Number",
+    "flags": lambda s: s["type"] == "Boolean",
+    "times": lambda s: s["type"] == "Date",
+    "constants": lambda s: s["type"].isin("Zone", "REMINDTYPE"),
+    "lists": lambda s: s["type"] == "Array",
+    "wrapped": lambda s: _is_mode(s, "0"),
+    "nested": lambda s: _is_mode(s, "1"),
+}
+
+
+def grouped_specs(specs: Column) -> Column:
+    """The specs of a rule as one array for each group of types."""
+
+    def slim(s: Column) -> Column:
+        return F.struct(*[s[c].alias(c) for c in ("target", "key_json", "top", "source", "type")])
+
+    return F.struct(
+        *[(F.filter(specs, of) if name == "nested" else F.transform(F.filter(specs, of), slim)).alias(name) for name, of in _GROUPS.items()]
+    )
+
+
 def _with_value(s: Column) -> Column:
-    """Look up a spec's source member and add its variant, JSON kind and text."""
-    v = J.lookup(F.col("fk"), F.col("fv"), s["source"])
-    return s.withField("v", v)
+    """Look up a spec's source member and add its variant."""
+    return s.withField("v", J.lookup(F.col("fk"), F.col("fv"), s["source"]))
 
 
 def _with_kind(s: Column) -> Column:
-    return s.withField("kind", J.json_kind(s["v"])).withField("text", member_text(s["v"], s["source"]))
+    return s.withField("kind", J.kind_of_schema(s["schema"])).withField("text", member_text(s["v"], s["source"], s["schema"]))
+
+
+def _valued(specs: Column) -> Column:
+    """Specs with the variant, JSON kind and text of their source, each computed once."""
+    found = F.transform(specs, _with_value)
+    return F.transform(F.transform(found, lambda s: s.withField("schema", F.schema_of_variant(s["v"]))), _with_kind)
 
 
 def _value(s: Column) -> C.Value:
@@ -150,11 +200,9 @@ def _nested_result(n: Column) -> Column:
 
 
 def _nested_subs(nested: Column) -> Column:
-    """Convert the sub-entries of a nested rule in three passes (lookup, kind, typed value)."""
-    looked_up = F.transform(nested, _with_value)
-    kinded = F.transform(looked_up, _with_kind)
+    """Convert the sub-entries of a nested rule."""
     typed = F.transform(
-        kinded,
+        _valued(nested),
         lambda n: n.withField("num", F.when(n["type"] == "Number", C.integer_value(_value(n)))).withField(
             "bool", F.when(n["type"] == "Boolean", C.boolean_value(_value(n)))
         ),
@@ -162,82 +210,65 @@ def _nested_subs(nested: Column) -> Column:
     return F.transform(typed, _nested_result)
 
 
-def _typed(s: Column, opts: ReshapeOptions) -> Column:
-    """Per-type intermediate values of a spec: integer, boolean, instant, items, wrapped member, nested."""
-    val = _value(s)
-    t = s["type"]
-    mode = s["mode"]
-    return (
-        s.withField("num", F.when(t == "Number", C.integer_value(val)))
-        .withField("bool", F.when(t == "Boolean", C.boolean_value(val)))
-        .withField("inst", F.when(t == "Date", C.event_instant_ms(val, opts)))
-        .withField("items", F.when(t == "Array", C.array_items(val, s["source"])))
-        .withField("obj", F.when((t == "JSONARRAY") & (mode == "0"), C.is_object_value(val)))
-        .withField("wrapped", F.when((t == "JSONARRAY") & (mode == "0"), C.wrapped_member(val, s["source"])))
-        .withField("subs", F.when((t == "JSONARRAY") & (mode == "1"), _nested_subs(s["nested"])))
-    )
+def nested_object(subs: Column) -> tuple[Column, Column]:
+    """JSON text of the object that converted sub-entries make, and whether one of them is rejected."""
+    members = F.transform(subs, lambda n: F.when(n["json"].isNotNull(), F.concat(n["k"], F.lit(":"), n["json"])))
+    return F.concat(F.lit("{"), F.array_join(members, ","), F.lit("}")), F.coalesce(F.exists(subs, lambda n: n["rej"]), F.lit(False))
 
 
-def convert_target(x: Column, opts: ReshapeOptions = DEFAULT_OPTIONS) -> Column:
-    """Convert one typed spec ``x`` into ``struct<t, k, top, json, rej>``."""
-    val = _value(x)
-    t = x["type"]
-    mode = x["mode"]
-    name_is_alias = (x["source"] == opts.name_field) & C.is_aliased(F.col("raw_name"), opts)
-    string_json = F.when(name_is_alias, J.json_quote(F.col("route"))).otherwise(
-        J.json_quote(C.truncate_string(val.text, opts))
-    )
-    subs = x["subs"]
-    nested_rej = F.coalesce(F.exists(subs, lambda n: n["rej"]), F.lit(False))
-    nested_json = F.concat(
-        F.lit("{"),
-        F.array_join(
-            F.transform(F.filter(subs, lambda n: n["json"].isNotNull()), lambda n: F.concat(n["k"], F.lit(":"), n["json"])),
-            ",",
-        ),
-        F.lit("}"),
-    )
-    json = (
-        F.when(t == "String", string_json)
-        .when(t == "Number", x["num"].cast("string"))
-        .when(t == "Boolean", C.boolean_json(x["bool"]))
-        .when(t == "Zone", F.lit(str(opts.zone_hours)))
-        .when(t == "Date", J.json_quote(C.format_instant(x["inst"], opts)))
-        .when(t == "Array", F.to_json(x["items"]))
-        .when((t == "JSONARRAY") & (mode == "0"), C.unwrapped_json(x["wrapped"]))
-        .when((t == "JSONARRAY") & (mode == "1"), nested_json)
-        .when(t == "REMINDTYPE", J.json_quote(F.col("raw_name")))
-    )
-    rej = (
-        F.when(t == "Number", C.number_rejected(val, x["num"]))
-        .when(t == "Boolean", x["bool"].isNull())
-        .when(t == "Date", x["inst"].isNull())
-        .when(t == "Array", x["items"].isNull())
-        .when((t == "JSONARRAY") & (mode == "0"), ~x["obj"])
-        .when((t == "JSONARRAY") & (mode == "1"), nested_rej)
-        .otherwise(F.lit(False))
-    )
-    kept = F.when(~rej, json)
+def _converted(s: Column, json: Column, rejected: Column | None = None) -> Column:
+    """A converted target: ``struct<t, k, top, json, m, rej>``."""
+    kept = json if rejected is None else F.when(~rejected, json)
     return F.struct(
-        x["target"].alias("t"),
-        x["key_json"].alias("k"),
-        x["top"].alias("top"),
+        s["target"].alias("t"),
+        s["key_json"].alias("k"),
+        s["top"].alias("top"),
         kept.alias("json"),
-        F.concat(x["key_json"], F.lit(":"), kept).alias("m"),
-        rej.alias("rej"),
+        F.concat(s["key_json"], F.lit(":"), kept).alias("m"),
+        (F.lit(False) if rejected is None else rejected).alias("rej"),
     )
 
 
 def convert_specs(specs: Column, opts: ReshapeOptions = DEFAULT_OPTIONS) -> Column:
-    """Convert every spec of a record's rule; the spec array drives the work, not the plan.
+    """Convert every spec of a record's rule (:func:`grouped_specs`); the specs drive the work, not the plan.
 
-    Four passes over the specs (lookup, kind and text, typed values, JSON),
-    so that each intermediate value is computed once.
+    Each group goes through passes that compute an intermediate value once and
+    read it in the next.
     """
-    looked_up = F.transform(specs, _with_value)
-    kinded = F.transform(looked_up, _with_kind)
-    typed = F.transform(kinded, lambda s: _typed(s, opts))
-    return F.transform(typed, lambda s: convert_target(s, opts))
+
+    def then(name: str, value, finish) -> Column:
+        """Specs of a group with ``x``, the value of its type, finished into converted targets."""
+        return F.transform(F.transform(_valued(specs[name]), lambda s: s.withField("x", value(s))), finish)
+
+    def text(s: Column) -> Column:
+        alias = (s["source"] == opts.name_field) & C.is_aliased(F.col("raw_name"), opts)
+        v = J.lookup(F.col("fk"), F.col("fv"), s["source"])
+        return s.withField("x", F.when(alias, F.col("route")).otherwise(member_text(v, s["source"])))
+
+    def quoted(s: Column) -> Column:
+        is_route = (s["source"] == opts.name_field) & C.is_aliased(F.col("raw_name"), opts)
+        return _converted(s, J.json_quote(F.when(is_route, s["x"]).otherwise(C.truncate_string(s["x"], opts))))
+
+    constant = F.when(F.col("raw_name").isNotNull(), J.json_quote(F.col("raw_name")))
+    nested = F.transform(specs["nested"], lambda s: s.withField("x", _nested_subs(s["nested"])))
+    return F.concat(
+        F.transform(F.transform(specs["texts"], text), quoted),
+        then("numbers", lambda s: C.integer_value(_value(s)), lambda s: _converted(s, s["x"].cast("string"), C.number_rejected(_value(s), s["x"]))),
+        then("flags", lambda s: C.boolean_value(_value(s)), lambda s: _converted(s, C.boolean_json(s["x"]), s["x"].isNull())),
+        then(
+            "times",
+            lambda s: C.event_instant_ms(_value(s), opts),
+            lambda s: _converted(s, J.json_quote(C.format_instant(s["x"], opts)), s["x"].isNull()),
+        ),
+        F.transform(specs["constants"], lambda s: _converted(s, F.when(s["type"] == "Zone", str(opts.zone_hours)).otherwise(constant))),
+        then("lists", lambda s: C.array_items(_value(s), s["source"]), lambda s: _converted(s, F.to_json(s["x"]), s["x"].isNull())),
+        then(
+            "wrapped",
+            lambda s: F.struct(C.is_object_value(_value(s)).alias("is_object"), C.wrapped_member(_value(s), s["source"]).alias("member")),
+            lambda s: _converted(s, C.unwrapped_json(s["x"]["member"]), ~s["x"]["is_object"]),
+        ),
+        F.transform(nested, lambda s: _converted(s, *nested_object(s["x"]))),
+    )
 
 
 def _members(conv: Column, keep) -> Column:
@@ -250,19 +281,9 @@ def _object(*members: Column) -> Column:
     return F.concat(F.lit("{"), F.concat_ws(",", *[F.when(m != "", m) for m in members]), F.lit("}"))
 
 
-def reshape_parsed(joined: DataFrame, opts: ReshapeOptions = DEFAULT_OPTIONS) -> DataFrame:
-    """Convert parsed events that carry their rule; add the outcome columns.
-
-    Adds ``conv`` (converted targets), ``top_json``, ``properties_json``,
-    ``track`` (the record text), ``reason`` and ``target``.
-    """
-    ready = F.col("rule_ok") & F.col("is_object") & F.col("raw_name").isNotNull()
-    old = field_value(F.lit(opts.old_count_field))
-    new = field_value(F.lit(opts.new_count_field))
-    with_direction = joined.withColumn("_direction", F.when(ready, C.change_direction(old, new, opts)))
-    conv_expr = cached_expression(f"convert_specs:{opts!r}", lambda: convert_specs(F.col("specs"), opts))
-    with_conv = with_direction.withColumn("conv", F.when(ready, conv_expr))
-    conv = F.col("conv")
+def _outcome(opts: ReshapeOptions) -> dict[str, Column]:
+    """Columns made from the converted targets ``conv``: ``outcome`` (reason and failing target) and the texts."""
+    conv, ready = F.col("conv"), F.col("conv").isNotNull()
     bad_target = F.array_min(F.transform(F.filter(conv, lambda c: c["rej"]), lambda c: c["t"]))
     reason = (
         F.when(~F.col("is_object"), "not_object")
@@ -276,15 +297,31 @@ def reshape_parsed(joined: DataFrame, opts: ReshapeOptions = DEFAULT_OPTIONS) ->
     props = _object(_members(conv, lambda c: ~c["top"]))
     head = _members(conv, lambda c: c["top"] & (c["t"] != "#type"))
     track = _object(head, type_member, F.concat(J.json_quote(F.lit("properties")), F.lit(":"), props))
-    outcome = F.struct(
-        reason.alias("reason"),
-        F.when(reason == "bad_value", bad_target).alias("target"),
-        F.when(ready, top).alias("top_json"),
-        F.when(ready, props).alias("properties_json"),
-        F.when(ready, track).alias("track"),
-    )
+    texts = {"top_json": top, "properties_json": props, "track": track}
+    outcome = F.struct(reason.alias("reason"), F.when(reason == "bad_value", bad_target).alias("target"))
+    return {"outcome": F.inline(F.array(outcome)), **{name: F.when(ready, text) for name, text in texts.items()}}
+
+
+def reshape_parsed(joined: DataFrame, opts: ReshapeOptions = DEFAULT_OPTIONS) -> DataFrame:
+    """Convert parsed events that carry their rule; add the outcome columns.
+
+    Adds ``conv`` (converted targets), ``top_json``, ``properties_json``,
+    ``track`` (the record text), ``reason`` and ``target``.
+    """
+    ready = F.col("rule_ok") & F.col("is_object") & F.col("raw_name").isNotNull()
+
+    def direction() -> Column:
+        old, new = (field_value(F.lit(name)) for name in (opts.old_count_field, opts.new_count_field))
+        compares = ready & F.exists("specs.nested", lambda s: F.exists(s["nested"], lambda n: n["type"] == "CHANGETYPE"))
+        return F.when(compares, C.change_direction(old, new, opts))
+
+    directed = joined.withColumn("_direction", cached_expression(f"direction:{opts!r}", direction))
+    conv = cached_expression(f"convert_specs:{opts!r}", lambda: F.when(ready, convert_specs(F.col("specs"), opts)))
+    columns = dict(cached_expression(f"outcome:{opts!r}", lambda: _outcome(opts)))
     # A generator keeps later filters on the outcome above it; pushed below, they would convert every record twice.
-    return with_conv.drop("_direction").select("*", F.inline(F.array(outcome)))
+    # The texts come after it, so that they are only built for records that such a filter keeps.
+    judged = directed.withColumn("conv", conv).drop("_direction").select("*", columns.pop("outcome"))
+    return judged.withColumns(columns)
 
 
 def reshape_events(

@@ -72,31 +72,25 @@ def emit_track_json(spark: SparkSession, data_dir: str, opts: ReshapeOptions = D
     return ok.select(*KEY, F.col("track").alias("value"))
 
 
-def join_rules(spark: SparkSession, data_dir: str, opts: ReshapeOptions = DEFAULT_OPTIONS) -> DataFrame:
-    """Object records with a route, joined to the current non-null rule of that route."""
+def _with_rule(spark: SparkSession, data_dir: str, rules_of, opts: ReshapeOptions) -> DataFrame:
+    """Object records with a route whose rule, from the rule table and its changes, is not NULL."""
     raw, snapshot, binlog = _inputs(spark, data_dir)
     events = RS.parse_events(raw, opts).where(F.col("is_object") & F.col("route").isNotNull())
-    rules = R.latest_rules(snapshot, binlog).where(F.col("ta_format").isNotNull())
-    rules = broadcast_if_bounded(rules.select(F.col("event_name").alias("route"), "ta_format"))
-    return events.join(rules, "route", "inner").select(*KEY, "route", "ta_format")
+    return RS.attach_rules(events, rules_of(snapshot, binlog).withColumnsRenamed({"event_name": "rule_name"})).where("ta_format is not null")
+
+
+def join_rules(spark: SparkSession, data_dir: str, opts: ReshapeOptions = DEFAULT_OPTIONS) -> DataFrame:
+    """Object records with a route, joined to the current non-null rule of that route."""
+    return _with_rule(spark, data_dir, R.latest_rules, opts).select(*KEY, "route", "ta_format")
 
 
 def join_rules_asof(spark: SparkSession, data_dir: str, opts: ReshapeOptions = DEFAULT_OPTIONS) -> DataFrame:
     """Object records with a route, joined to the rule version in force at their arrival."""
-    raw, snapshot, binlog = _inputs(spark, data_dir)
-    events = RS.parse_events(raw, opts).where(F.col("is_object") & F.col("route").isNotNull())
-    versions = R.rule_validity_intervals(snapshot, binlog).select(
-        F.col("event_name").alias("rule_name"), "ta_format", F.col("seq").alias("rule_seq"), "valid_from", "valid_to"
-    )
-    versions = broadcast_if_bounded(versions)
-    ts = events["kafka_ts"]
-    cond = (
-        (events["route"] == versions["rule_name"])
-        & (versions["valid_from"].isNull() | (versions["valid_from"] <= ts))
-        & (versions["valid_to"].isNull() | (ts < versions["valid_to"]))
-    )
-    joined = events.join(versions, cond, "inner").where(versions["ta_format"].isNotNull())
-    return joined.select(*KEY, "route", "ta_format", "rule_seq")
+
+    def versions(snapshot: DataFrame, binlog: DataFrame) -> DataFrame:
+        return R.rule_validity_intervals(snapshot, binlog).withColumnRenamed("seq", "rule_seq")
+
+    return _with_rule(spark, data_dir, versions, opts).select(*KEY, "route", "ta_format", "rule_seq")
 
 
 def nest_fields(spark: SparkSession, data_dir: str, opts: ReshapeOptions = DEFAULT_OPTIONS) -> DataFrame:
@@ -122,14 +116,9 @@ def nest_fields(spark: SparkSession, data_dir: str, opts: ReshapeOptions = DEFAU
     )
     typed = F.filter(F.col("s.nested"), lambda n: n["type"].isin("String", "Number", "Boolean", "CHANGETYPE"))
     subs = rows.withColumn("subs", F.when(F.col("s.nested_ok"), RS._nested_subs(typed)))
-    rejected = ~F.col("s.nested_ok") | F.coalesce(F.exists("subs", lambda n: n["rej"]), F.lit(False))
-    body = F.array_join(F.transform("subs", lambda n: F.when(n["json"].isNotNull(), F.concat(n["k"], F.lit(":"), n["json"]))), ",")
-    return subs.select(
-        *KEY,
-        F.col("s.target").alias("target"),
-        F.when(~rejected, F.concat(F.lit("{"), body, F.lit("}"))).alias("result_json"),
-        rejected.alias("rejected"),
-    )
+    json, rejected = RS.nested_object(F.col("subs"))
+    rejected = ~F.col("s.nested_ok") | rejected
+    return subs.select(*KEY, F.col("s.target").alias("target"), F.when(~rejected, json).alias("result_json"), rejected.alias("rejected"))
 
 
 # ---------------------------------------------------------------- backfill, replay, preview
