@@ -130,6 +130,14 @@ def test_leaks_with_edits_are_found(spark):
     assert docs.select(F.size(decontamination.leaked_items(docs, bench.limit(0))).alias("n")).agg(F.sum("n")).first()[0] == 0
 
 
+def test_short_items_are_found_as_whole_words(spark):
+    bench = spark.createDataFrame([(1, "What is 2 plus 2?"), (2, "Yes"), (3, "?!")], "item_id bigint, text string")
+    texts = ["Quiz: what is 2 plus 2? Four.", "somewhat is 2 plus 2", "what is 2 plus 22", "yes", "oh yes"]
+    docs = documents(spark, texts)
+    got = docs.select("doc_id", F.inline(decontamination.leaked_items(docs, bench))).collect()
+    assert [(r.doc_id, r.item_id, r.edits) for r in got] == [(0, 1, 0), (3, 2, 0)]
+
+
 # Made-up addresses and numbers; the card number passes the checksum.
 PRIVATE = "mail a.b@x-y.example.com, 10.0.0.255 or 1.2.3.999 card 4111 1111-1111 1111 call +1 (555) 010-9999. a@b@c.de 1.2.3.4.5.6.7.8"
 

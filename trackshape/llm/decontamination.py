@@ -59,7 +59,7 @@ def _pieces(item: str, edits: int) -> Iterator[tuple[int, str]]:
 def _automaton(items: list[tuple[int, str]], edit_percent: int) -> ahocorasick.Automaton:
     pieces: dict[str, list] = {}
     for item_id, item in items:
-        edits = len(item) * edit_percent // 100
+        edits = 0 if len(item) < MIN_CHARS else len(item) * edit_percent // 100
         for start, piece in _pieces(item, edits):
             pieces.setdefault(piece, []).append((item_id, item, edits, start))
     automaton = ahocorasick.Automaton()
@@ -69,6 +69,12 @@ def _automaton(items: list[tuple[int, str]], edit_percent: int) -> ahocorasick.A
     return automaton
 
 
+def _stands_alone(item: str, text: str, begin: int, end: int) -> bool:
+    """Whether a short item is whole words there; one of less than three words must be the whole text."""
+    whole = text[max(0, begin - 1) : begin] in ("", " ") and text[end : end + 1] in ("", " ")
+    return whole and (item.count(" ") > 1 or len(text) == len(item))
+
+
 def find_items(text: str, automaton: ahocorasick.Automaton) -> list[tuple[int, int, int, int]]:
     """``(item_id, edits, start, end)`` of the best place of each item that ``text`` holds, in characters of :func:`plain`."""
     text = plain(text) if len(automaton) else ""
@@ -76,6 +82,11 @@ def find_items(text: str, automaton: ahocorasick.Automaton) -> list[tuple[int, i
     seen = set()
     for last, (size, uses) in automaton.iter(text) if text else ():
         for item_id, item, edits, start in uses:
+            if len(item) < MIN_CHARS:
+                begin, end = last + 1 - size, last + 1
+                if _stands_alone(item, text, begin, end):
+                    found.setdefault(item_id, (0, begin, end))
+                continue
             # Places within the number of edits of each other share a cell and are checked once.
             cell = (last + 1 - size - start) // (edits + 1)
             if (item_id, item, cell) in seen or item_id in found and found[item_id][0] == 0:
@@ -111,8 +122,9 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, text: Column | str = "te
     An item counts when at most ``edit_percent`` of its characters must be
     edited.  ``edits`` is the least number of edits; ``start`` and ``end`` give
     the place in the text without punctuation.  Items of fewer than
-    ``MIN_CHARS`` characters, and those without id or text, are not searched:
-    they would match by chance.  Null and empty texts hold nothing.  Items
+    ``MIN_CHARS`` characters count where they stand unedited as whole words, and
+    those of one or two words only where they are the whole text.  Items without
+    id or text are not searched.  Null and empty texts hold nothing.  Items
     reach the tasks in blocks of at most ``BLOCK_CHARS`` characters; a large
     benchmark only makes more blocks, each searched in all texts.
     """
@@ -121,7 +133,7 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, text: Column | str = "te
     rows = benchmark.select(F.col("item_id").cast("bigint"), F.col("text").cast("string")).dropna().distinct()
     for item_id, item in rows.orderBy("item_id", "text").toLocalIterator():
         item = plain(item)
-        if len(item) < MIN_CHARS:
+        if not item:
             continue
         if chars + len(item) > BLOCK_CHARS and blocks[-1]:
             blocks.append([])
