@@ -172,10 +172,40 @@ def test_long_passages_inside_sentences_go(spark):
     got = {r.doc_id: r.text.split() for r in repeated_passages.cut_repeated_passages(documents(spark, texts)).collect()}
     assert sorted(got) == list(range(40, 80))
     for i, left in got.items():
-        assert len(left) <= 89 - repeated_passages.PART_WORDS
+        assert len(left) <= 89 - repeated_passages.MIN_WORDS
         assert left[:30] == texts[i].split()[:30] and left[-9:] == texts[i].split()[-9:]
 
 
+def test_every_long_repeat_is_found_and_nothing_else_goes(spark):
+    r = random.Random(8)
+    source = prose(60, 400)
+    texts = []
+    for i in range(60):
+        n, at = r.choice([10, 20, 24, 49, 55, 90]), r.randrange(300)
+        texts.append(f"{prose(1000 + i, r.randrange(40))} {' '.join(source.split()[at : at + n])} {prose(2000 + i, r.randrange(40))}")
+    texts += ["again and " * 60, "again and " * 60, texts[7], texts[7]]
+    ids = [*range(len(texts) - 1), len(texts) - 2]
+    rows = documents(spark, texts, ids)
+    got = {row.doc_id: re.findall(r"\w+", row.text) for row in repeated_passages.cut_repeated_passages(rows).collect()}
+
+    def windows(tokens, size):
+        return [" ".join(tokens[i : i + size]) for i in range(len(tokens) - size + 1)]
+
+    tokens = [re.findall(r"\w+", text) for text in texts[:-1]]
+    left = [got.get(i, t) for i, t in enumerate(tokens)]
+    sure, least = repeated_passages.MIN_WORDS + 3 * repeated_passages.PIECE_WORDS, repeated_passages.MIN_WORDS
+    for i, t in enumerate(tokens):
+        earlier_sure = {w for e in tokens[:i] for w in windows(e, sure)}
+        earlier_least = {w for e in tokens[:i] for w in windows(e, least)} | {w for k, w in enumerate(windows(t, least)) if w in windows(t[: k + least - 1], least)}
+        if any(w in earlier_sure for w in windows(t, sure)):
+            assert len(left[i]) <= len(t) - least
+        if not any(w in earlier_least for w in windows(t, least)):
+            assert left[i] == t
+    # No passage is lost: each is still somewhere, in the text that had it first.
+    assert {w for t in tokens for w in t} == {w for t in left for w in t}
+    assert left[60] and not left[61]
+
+
 def test_sentences_with_other_numbers_stay(spark):
     # Made-up reports from one template.
     texts = [f"On day {i} the north station measured {i * 7} units of rain. The south station measured {i * 3}.{i} units in the same hours." for i in range(1, 5)]

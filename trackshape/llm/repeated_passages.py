@@ -1,14 +1,16 @@
-"""Passages that repeat across documents, found as runs of sentences or of words.
-
-Every sentence starts a run that goes on until it has at least two sentences
-and ``min_words`` words.  Long passages also repeat inside one sentence or with
-cut edges, so runs of ``PART_WORDS`` words start at words that their neighbours
-decide: the same ones in equal passages, wherever these stand.  Every passage of
-``PART_WINDOW + PART_WORDS`` words holds such a run; up to ``PART_WINDOW - 1``
-words at each cut edge may stay.  Runs are hashed and joined over all texts; the words of every run
-but the first of its kind are removed.  Letters, in any case, and digits count:
-other punctuation or spacing does not hide a repeat, but sentences that differ
-in a number are different.
+"""Passages that repeat across documents, found as spans of consecutive sentences.
+
+A passage may lie inside one long sentence or begin and end within sentences,
+so sentences are first cut into pieces of at most ``PIECE_WORDS`` words, at
+words that their neighbours decide: equal passages are cut at the same words,
+wherever these stand.  From every piece a span goes on over the next ones until
+it has ``min_words`` words, and another one leads up to every end of a sentence.
+Spans are hashed and compared over all texts, and what lies in any but the
+first of its kind is removed.  Every passage of ``min_words + 3 * PIECE_WORDS``
+words or more holds such a span; next to an edge that is no end of a sentence,
+up to ``2 * PIECE_WORDS`` words of it can stay.  Letters, in any case, and
+digits count: other punctuation or spacing does not hide a repeat, but
+sentences that differ in a number are different.
 """
 
 from __future__ import annotations
@@ -19,16 +21,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackshape.llm import words
+from trackshape.llm.hash_filter import HashFilter
 from trackshape.llm.lineage import saved
 
-MIN_SENTENCES = 2
-MIN_WORDS = 12
-PART_WORDS = 20
-#: Of this many neighbouring words, at least one starts a run.
-PART_WINDOW = 16
+MIN_WORDS = 25
+#: A shorter text counts as one span if it has this many words.
+MIN_TEXT_WORDS = 12
+PIECE_WORDS = 8
 _ENDS = np.zeros(256, bool)
 _ENDS[list(b".!?\n")] = True
-_RUNS = pa.list_(pa.struct([("hash", pa.int64()), ("first", pa.int32()), ("end", pa.int32())]))
+_SPANS = pa.list_(pa.struct([("hash", pa.int64()), ("first", pa.int32()), ("end", pa.int32())]))
 
 
 def _sentences(block: words.Block) -> tuple[np.ndarray, np.ndarray]:
@@ -42,41 +44,61 @@ def _sentences(block: words.Block) -> tuple[np.ndarray, np.ndarray]:
     return np.append(first, len(new)), np.searchsorted(first, block.bounds)
 
 
-def _parts(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Words that start a run: those with the least hash, of themselves and the next word, in some window of a row."""
-    n = len(hashes) - PART_WINDOW
+def _pieces(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Words that start a piece: those with the least hash, of themselves and the next word, in some window of a row."""
+    n = len(hashes) - PIECE_WORDS
     if n <= 0:
         return np.zeros(0, np.int64)
     at = np.arange(len(hashes) - 1)
-    least = np.lib.stride_tricks.sliding_window_view(words.RangeHash(hashes)(at, at + 2), PART_WINDOW).argmin(axis=1) + np.arange(n)
-    inside = np.arange(n) + PART_WINDOW < np.repeat(bounds[1:], np.diff(bounds))[:n]
+    least = np.lib.stride_tricks.sliding_window_view(words.RangeHash(hashes)(at, at + 2), PIECE_WORDS).argmin(axis=1)[:n] + np.arange(n)
+    inside = np.arange(n) + PIECE_WORDS < np.repeat(bounds[1:], np.diff(bounds))[:n]
     return np.unique(least[inside])
 
 
-def _runs(min_words: int):
+def _spans(block: words.Block, hashes: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """First words and ends of the spans of a block, by place."""
+    bounds = block.bounds
+    sentences, _ = _sentences(block)
+    cuts = np.union1d(sentences, _pieces(hashes, bounds))
+    least = np.clip(np.diff(bounds), min(MIN_TEXT_WORDS, min_words), min_words)
+
+    start = cuts[:-1]
+    row = np.searchsorted(bounds, start, "right") - 1
+    on = start + least[row] <= bounds[row + 1]
+    start = start[on]
+    end = cuts[np.searchsorted(cuts, start + least[row[on]])]
+
+    stop = sentences[1:]
+    row = np.searchsorted(bounds, stop - 1, "right") - 1
+    back = stop - least[row] >= bounds[row]
+    stop = stop[back]
+    since = cuts[np.searchsorted(cuts, stop - least[row[back]], "right") - 1]
+    both = np.unique(np.concatenate([start, since]) << 32 | np.concatenate([end, stop]))
+    return both >> 32, both & 0xFFFFFFFF
+
+
+def _hashed(min_words: int, repeated: HashFilter | None = None):
+    """The spans of each text with their hashes; with ``repeated``, only those that it lets pass."""
+
     @F.arrow_udf("array<struct<hash:bigint,first:int,end:int>>")
-    def runs(texts: pa.Array) -> pa.Array:
+    def spans(texts: pa.Array) -> pa.Array:
         columns, sizes = [], []
         for block in words.blocks(texts, separators=words.PUNCTUATION):
             hashes = block.hashes()
-            first, _ = _sentences(block)
-            n = len(first) - 1
-            last = np.maximum(np.arange(n) + MIN_SENTENCES, np.searchsorted(first, first[:-1] + min_words))
-            parts = _parts(hashes, block.bounds)
-            start = np.concatenate([first[:-1][last <= n], parts])
-            end = np.concatenate([first[last[last <= n]], parts + PART_WORDS])
-            row = np.searchsorted(block.bounds, start, "right") - 1
-            whole = end <= block.bounds[row + 1]
-            start, end = np.unique(np.stack([start[whole], end[whole]]), axis=1).astype(np.int64)
+            start, end = _spans(block, hashes, min_words)
+            found = words.RangeHash(hashes)(start, end)
+            if repeated:
+                again = repeated(found)
+                start, end, found = start[again], end[again], found[again]
             begin = block.bounds[np.searchsorted(block.bounds, start, "right") - 1]
-            columns.append((words.RangeHash(hashes)(start, end).astype(np.int64), start - begin, end - begin))
+            columns.append((found.astype(np.int64), start - begin, end - begin))
             sizes.append(np.diff(np.searchsorted(start, block.bounds)))
         found = [np.concatenate(c) if c else np.zeros(0, np.int64) for c in (list(zip(*columns, strict=True)) or [(), (), ()])]
         offsets = np.concatenate([[0], np.cumsum(np.concatenate(sizes) if sizes else [])]).astype(np.int32)
-        fields = [pa.array(x, f.type) for x, f in zip(found, _RUNS.value_type, strict=True)]
-        return pa.ListArray.from_arrays(pa.array(offsets), pa.StructArray.from_arrays(fields, fields=list(_RUNS.value_type)))
+        fields = [pa.array(x, f.type) for x, f in zip(found, _SPANS.value_type, strict=True)]
+        return pa.ListArray.from_arrays(pa.array(offsets), pa.StructArray.from_arrays(fields, fields=list(_SPANS.value_type)))
 
-    return runs
+    return spans
 
 
 _CUT = "struct<n_sentences:int,n_removed:int,text:string>"
@@ -104,17 +126,26 @@ def cut_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFr
 
     Returns ``doc_id, n_sentences, n_removed, text``; ``n_removed`` counts the
     sentences of which nothing is left.  The first occurrence, by id and place,
-    stays; a later one goes, also within one document.  Rows of one id count as
-    the same document, so they do not remove each other.  Null and empty texts
-    have no sentences; other columns are ignored.
+    stays; a later one goes, also within one document unless it overlaps the
+    first.  Equal rows of one id count as the same document, so they do not
+    remove each other.  Null and empty texts have no sentences; other columns
+    are ignored.  Spans, and texts with their ids, are told apart by 64-bit hashes.
     """
-    docs = docs.select("doc_id", F.col("text").cast("string").alias("text"))
-    runs = docs.select("doc_id", F.inline(_runs(min_words)("text")))
-    # Most runs occur once: only their hashes are grouped, not their places.
-    often = runs.groupBy("hash").agg(F.count("*").alias("n")).filter("n > 1").select("hash")
-    again = saved(runs.join(often, "hash"))
-    place = F.struct("doc_id", "first")
-    firsts = again.groupBy("hash").agg(F.min(place).alias("kept"), F.max(place).alias("latest")).filter("kept < latest").select("hash", "kept")
-    repeats = again.join(firsts, "hash").filter(~place.eqNullSafe(F.col("kept")))
-    covered = repeats.groupBy(F.col("doc_id").alias("id")).agg(F.collect_set(F.struct("first", "end")).alias("spans"))
-    return docs.join(covered, docs["doc_id"].eqNullSafe(covered["id"])).select("doc_id", F.arrow_udf(_cut, _CUT)("text", "spans").alias("cut")).select("doc_id", "cut.*")
+    docs = docs.select("doc_id", F.col("text").cast("string").alias("text")).withColumn("doc", F.xxhash64("doc_id", "text"))
+    # Most spans occur once: only their hashes are grouped, not their places.
+    hashes = docs.select(F.inline(_hashed(min_words)("text"))).select("hash")
+    repeated = HashFilter(hashes.groupBy("hash").count().filter("count > 1"))
+    spans = saved(docs.select("doc_id", "doc", F.inline(_hashed(min_words, repeated)("text"))))
+    place = F.struct("doc_id", "doc", "first", "end")
+    # Written first, so that the join reads plain rows and can split a passage that very many documents share.
+    firsts = saved(spans.groupBy("hash").agg(F.min(place).alias("kept"), F.max(place).alias("latest")).filter("kept < latest").select("hash", "kept"))
+    later = spans.join(firsts, "hash").filter("doc <> kept.doc or first >= kept.end")
+    covered = saved(later.groupBy("doc").agg(F.collect_set(F.struct("first", "end")).alias("spans")))
+    touched = HashFilter(covered.select(F.col("doc").alias("hash")))
+
+    @F.arrow_udf("boolean")
+    def may_change(doc: pa.Array) -> pa.Array:
+        return pa.array(touched(doc.to_numpy().view(np.uint64)))
+
+    changed = docs.filter(may_change("doc")).join(covered, "doc")
+    return changed.select("doc_id", F.arrow_udf(_cut, _CUT)("text", "spans").alias("cut")).select("doc_id", "cut.*")
