@@ -30,7 +30,9 @@ MIN_TEXT_WORDS = 12
 PIECE_WORDS = 8
 _ENDS = np.zeros(256, bool)
 _ENDS[list(b".!?\n")] = True
-_SPANS = pa.list_(pa.struct([("hash", pa.int64()), ("first", pa.int32()), ("end", pa.int32())]))
+#: A span travels as its first word times this, plus its number of words.
+_LONGEST = 1 << 16
+_SPANS = pa.list_(pa.struct([("hash", pa.int64()), ("place", pa.int64())]))
 
 
 def _sentences(block: words.Block) -> tuple[np.ndarray, np.ndarray]:
@@ -80,7 +82,7 @@ def _spans(block: words.Block, hashes: np.ndarray, min_words: int) -> tuple[np.n
 def _hashed(min_words: int, repeated: HashFilter | None = None):
     """The spans of each text with their hashes; with ``repeated``, only those that it lets pass."""
 
-    @F.arrow_udf("array<struct<hash:bigint,first:int,end:int>>")
+    @F.arrow_udf("array<struct<hash:bigint,place:bigint>>")
     def spans(texts: pa.Array) -> pa.Array:
         columns, sizes = [], []
         for block in words.blocks(texts, separators=words.PUNCTUATION):
@@ -91,9 +93,9 @@ def _hashed(min_words: int, repeated: HashFilter | None = None):
                 again = repeated(found)
                 start, end, found = start[again], end[again], found[again]
             begin = block.bounds[np.searchsorted(block.bounds, start, "right") - 1]
-            columns.append((found.astype(np.int64), start - begin, end - begin))
+            columns.append((found.astype(np.int64), (start - begin) * _LONGEST + end - start))
             sizes.append(np.diff(np.searchsorted(start, block.bounds)))
-        found = [np.concatenate(c) if c else np.zeros(0, np.int64) for c in (list(zip(*columns, strict=True)) or [(), (), ()])]
+        found = [np.concatenate(c) if c else np.zeros(0, np.int64) for c in (list(zip(*columns, strict=True)) or [(), ()])]
         offsets = np.concatenate([[0], np.cumsum(np.concatenate(sizes) if sizes else [])]).astype(np.int32)
         fields = [pa.array(x, f.type) for x, f in zip(found, _SPANS.value_type, strict=True)]
         return pa.ListArray.from_arrays(pa.array(offsets), pa.StructArray.from_arrays(fields, fields=list(_SPANS.value_type)))
@@ -113,7 +115,7 @@ def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
         edges = np.concatenate([[0], block.starts[1:], [len(block.data)]])
         removed = np.zeros(len(edges) - 1, bool)
         for span in covered.as_py():
-            removed[span["first"] : span["end"]] = True
+            removed[span // _LONGEST : span // _LONGEST + span % _LONGEST] = True
         turns = np.flatnonzero(np.diff(np.concatenate([[True], removed, [True]])))
         rest = b"".join(block.data[edges[i] : edges[j]].tobytes() for i, j in turns.reshape(-1, 2))
         gone = np.logical_and.reduceat(removed, first[:-1])
@@ -129,18 +131,22 @@ def cut_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFr
     stays; a later one goes, also within one document unless it overlaps the
     first.  Equal rows of one id count as the same document, so they do not
     remove each other.  Null and empty texts have no sentences; other columns
-    are ignored.  Spans, and texts with their ids, are told apart by 64-bit hashes.
+    are ignored.  Spans, and texts with their ids, are told apart by 64-bit
+    hashes.  ``min_words`` is at most 60,000.
     """
+    if min_words > 60_000:
+        raise ValueError("min_words must be at most 60,000")
     docs = docs.select("doc_id", F.col("text").cast("string").alias("text")).withColumn("doc", F.xxhash64("doc_id", "text"))
     # Most spans occur once: only their hashes are grouped, not their places.
     hashes = docs.select(F.inline(_hashed(min_words)("text"))).select("hash")
     repeated = HashFilter(hashes.groupBy("hash").count().filter("count > 1"))
-    spans = saved(docs.select("doc_id", "doc", F.inline(_hashed(min_words, repeated)("text"))))
-    place = F.struct("doc_id", "doc", "first", "end")
+    spans = docs.select("doc_id", "doc", F.inline(_hashed(min_words, repeated)("text")))
+    owner = F.struct("doc_id", "doc", "place")
     # Written first, so that the join reads plain rows and can split a passage that very many documents share.
-    firsts = saved(spans.groupBy("hash").agg(F.min(place).alias("kept"), F.max(place).alias("latest")).filter("kept < latest").select("hash", "kept"))
-    later = spans.join(firsts, "hash").filter("doc <> kept.doc or first >= kept.end")
-    covered = saved(later.groupBy("doc").agg(F.collect_set(F.struct("first", "end")).alias("spans")))
+    firsts = saved(spans.groupBy("hash").agg(F.min(owner).alias("kept"), F.max(owner).alias("latest")).filter("kept < latest").select("hash", "kept"))
+    apart = f"place div {_LONGEST} >= kept.place div {_LONGEST} + kept.place % {_LONGEST}"
+    later = spans.drop("doc_id").join(firsts, "hash").filter(f"doc <> kept.doc or {apart}")
+    covered = saved(later.groupBy("doc").agg(F.collect_set("place").alias("spans")))
     touched = HashFilter(covered.select(F.col("doc").alias("hash")))
 
     @F.arrow_udf("boolean")
