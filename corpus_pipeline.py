@@ -22,7 +22,10 @@ from trackshape.llm.toxicity import REJECT_FROM, fit_toxicity, toxicity_score
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that the toxicity model, fitted on the labelled ones among them, does not reject."""
+    """Documents that the toxicity model, fitted on the labelled ones among them, does not reject.
+
+    Null and empty texts are scored like any other; an empty table stays empty.
+    """
     model = fit_toxicity(labelled_sample(docs, spark.read.parquet(f"{folder}/labels.parquet"), "toxic"))
     return docs.filter(toxicity_score("text", model) < REJECT_FROM)
 
@@ -34,25 +37,36 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that hold no benchmark item."""
+    """Documents that hold no benchmark item.  Null and empty texts hold none."""
     return docs.filter(F.size(leaked_items(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))) == 0)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """All documents, with personal data replaced by its kind and ``n_chars`` counted again where it was."""
-    found = find_personal_data(docs).filter(F.size("spans") > 0).select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "spans").distinct()
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64(F.coalesce("text", F.lit(""))) == F.col("_hash"))
-    joined = docs.join(found.withColumnRenamed("spans", "_spans"), same, "left")
-    text = F.when(F.col("_spans").isNull(), F.col("text")).otherwise(redact("text", "_spans"))
-    clean = joined.withColumn("text", text)
-    size = F.when(F.col("_spans").isNull(), F.col("n_chars")).otherwise(F.length("text").cast(docs.schema["n_chars"].dataType))
-    return clean.withColumn("n_chars", size).select(docs.columns)
+    """All documents, with personal data replaced by its kind and ``n_chars``, if there is one, counted again where it was.
+
+    Null and empty texts stay as they are, and so do all other columns.
+    """
+    found = find_personal_data(docs).filter(F.size("spans") > 0).select("doc_id", "text_hash", "spans").distinct()
+    # Columns of the documents travel as one, so that none can clash with those found.
+    rows = docs.select(F.struct(*docs.columns).alias("doc"))
+    same = F.col("doc.doc_id").eqNullSafe(F.col("doc_id")) & (F.xxhash64(F.coalesce("doc.text", F.lit(""))) == F.col("text_hash"))
+    text = F.when(F.col("spans").isNull(), F.col("doc.text")).otherwise(redact("doc.text", "spans"))
+    clean = rows.join(found, same, "left").withColumn("text", text)
+    size = F.when(F.col("spans").isNull(), F.col("doc.n_chars")).otherwise(F.length("text").cast(dict(docs.dtypes).get("n_chars", "int")))
+    new = {"text": F.col("text"), "n_chars": size}
+    return clean.select(*[new.get(c, F.col("doc")[c]).alias(c) for c in docs.columns])
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents that the weighted mix takes, each as often as it takes it, numbered by ``copy``."""
-    mixed = mix_sources(docs.withColumn("n_words", word_count("text")), "n_words").filter("times > 0")
-    return mixed.select(*docs.columns, F.explode(F.sequence(F.lit(1), F.col("times").cast("int"))).alias("copy"))
+    """The documents that the weighted mix takes, each as often as it takes it, numbered by ``copy``.
+
+    Texts without words go along as often as their source is taken in full.
+    An existing column ``copy`` is replaced.
+    """
+    columns = [c for c in docs.columns if c.lower() != "copy"]
+    rows = docs.select(F.struct(*columns).alias("doc"), "doc_id", "source", word_count("text").alias("n_words"))
+    mixed = mix_sources(rows, "n_words").filter("times > 0")
+    return mixed.select("doc.*", F.explode(F.sequence(F.lit(1), F.col("times").cast("int"))).alias("copy"))
 
 
 STAGES = [
