@@ -154,6 +154,21 @@ def test_personal_data_by_pattern_and_context(spark):
     assert got[31]["all"] == got[32]["all"] == got[33]["all"] == ""
 
 
+def test_identifiers_written_in_groups_are_found(spark):
+    # Made-up numbers in a context that known phone numbers teach.
+    texts = [f"please ring me at +1 555 010 {i:04d} before noon" for i in range(30)]
+    grouped = ["0171 555 0123", "(555) 010-9999", "DE89 3704 0044 0532 0130 00"]
+    texts += [f"please ring me at {g} before noon" for g in grouped]
+    texts += ["in 2019 2020 2021 it rained", "please ring me at " + "1234 " * 20 + "before noon"]
+    found = personal_data.find_personal_data(documents(spark, texts)).select("doc_id", "spans")
+    got = {r.doc_id: [(s.start, s.end) for s in r.spans] for r in found.collect()}
+    for i, g in enumerate(grouped):
+        assert (18, 18 + len(g)) in got[30 + i]
+    assert not got[33] and (18, 117) not in got[34]
+    clean = documents(spark, texts).join(found, "doc_id").select("doc_id", personal_data.redact("text", "spans").alias("text"))
+    assert {r.text for r in clean.filter("doc_id < 33").collect()} == {"please ring me at [PHONE] before noon"}
+
+
 def test_later_copies_of_a_passage_go(spark):
     passage = prose(50, 54)
     texts = [prose(1, 45) + "\n" + passage + " " + prose(2, 45), prose(3, 45) + " " + passage + "\n" + prose(4, 45), prose(5, 90), None, "", "Ok. Ok. Ok."]
@@ -225,6 +240,11 @@ def test_quality_measures_and_bounds(spark):
         assert p == pytest.approx(sum(comb(n, i) * 0.01**i * 0.99 ** (n - i) for i in range(k + 1)), rel=1e-6)
 
 
+def test_measures_replace_columns_of_their_names(spark):
+    docs = documents(spark, ["a b c", None]).select("doc_id", "text", F.lit("own").alias("n_words"), F.lit("own").alias("n_lines"))
+    assert [r.n_words for r in quality_rules.measure(docs).orderBy("doc_id").collect()] == [3, 0]
+
+
 def test_cutoffs_for_a_language_with_few_labels(spark):
     good = [(i, ("a", "b", "c", "d")[i % 4], prose(i, 60)) for i in range(4 * 230)]
     # In one language every tenth good text is full of symbols, as the junk is.

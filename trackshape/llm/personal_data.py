@@ -4,7 +4,8 @@ Fixed patterns give e-mail addresses, IP addresses, card and phone numbers.
 These seed a search for identifiers of other forms: words beside a seed make
 context patterns; a pattern earns trust by the share of its instances that
 are known, and an instance by its patterns.  After a few rounds over the graph
-of patterns and instances, number-like tokens in trusted contexts are added.
+of patterns and instances, number-like tokens in trusted contexts are added,
+singly or as a group such as an account number written in blocks of digits.
 """
 
 from __future__ import annotations
@@ -20,6 +21,8 @@ from trackshape.llm.lineage import saved
 KINDS = ("email", "ip", "card", "phone")
 MIN_SUPPORT = 5
 MIN_TRUST = 0.9
+#: The longest account numbers have 34 characters; a longer row of numbers is a table, not one identifier.
+MAX_GROUP_DIGITS = 34
 ROUNDS = 3
 _LOCAL = re.compile(r"[A-Za-z0-9._%+-]*")
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -67,11 +70,30 @@ def _contexts(text: str, start: int, end: int) -> list[str]:
     return [f"{left[0]} {left[1]} _", f"{left[1]} _ {right[0]}", f"_ {right[0]} {right[1]}"]
 
 
+def _candidates(text: str, taken: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Spans of six or more characters with at least four digits: number-like tokens outside ``taken``, and groups of neighbouring ones."""
+    tokens, at = [], 0
+    for m in _NUMBER_LIKE.finditer(text):
+        while at < len(taken) and taken[at][1] <= m.start():
+            at += 1
+        if at == len(taken) or taken[at][0] >= m.end():
+            tokens.append((*m.span(), sum("0" <= c <= "9" for c in m[0])))
+    found = [(start, end) for start, end, digits in tokens if end - start >= 6 and digits >= 4]
+    first = 0
+    for i in range(1, len(tokens) + 1):
+        if i == len(tokens) or tokens[i][0] != tokens[i - 1][1] + 1 or text[tokens[i - 1][1]] != " ":
+            start, end = tokens[first][0], tokens[i - 1][1]
+            if i - first > 1 and end - start >= 6 and 4 <= sum(t[2] for t in tokens[first:i]) <= MAX_GROUP_DIGITS:
+                found.append((start, end))
+            first = i
+    return found
+
+
 _MENTIONS = "array<struct<kind:int,start:bigint,end:bigint,instance:string,contexts:array<string>>>"
 
 
 def _mentions(texts: pa.Array) -> pa.Array:
-    """Spans of the fixed patterns, then other tokens of six or more characters with at least four digits (kind null)."""
+    """Spans of the fixed patterns, then other candidates (kind null)."""
     rows = []
     for value in texts:
         text = value.as_py() or ""
@@ -79,12 +101,7 @@ def _mentions(texts: pa.Array) -> pa.Array:
             rows.append([])
             continue
         spans = base_spans(text)
-        taken, free = sorted((s, e) for _, s, e in spans), []
-        for m in _NUMBER_LIKE.finditer(text):
-            while taken and taken[0][1] <= m.start():
-                taken.pop(0)
-            if m.end() - m.start() >= 6 and sum("0" <= c <= "9" for c in m[0]) >= 4 and not (taken and taken[0][0] < m.end()):
-                free.append((None, *m.span()))
+        free = [(None, s, e) for s, e in _candidates(text, sorted((s, e) for _, s, e in spans))]
         rows.append([{"kind": k, "start": s, "end": e, "instance": text[s:e], "contexts": _contexts(text, s, e)} for k, s, e in spans + free])
     return pa.array(rows, pa.list_(_MENTION))
 
@@ -123,7 +140,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 
     ``base`` holds the fixed patterns' ``(kind, start, end)`` and ``spans``
     these and the learned ones, by kind and place; places count code points,
-    ends are exclusive.  ``text_hash`` tells rows of one id apart.  Null and
+    ends are exclusive.  Learned spans may overlap each other.  ``text_hash`` tells rows of one id apart.  Null and
     empty texts have no spans.  Other columns are ignored.
     """
     found = saved(docs.select("doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_hash"), F.arrow_udf(_mentions, _MENTIONS)("text").alias("mentions")))

@@ -39,8 +39,10 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
     Words are runs of characters other than ASCII spaces.  ``n_dup_lines``
     counts lines with a word that equal an earlier one; ``n_repeat_words``
     counts words in three-word windows that occur twice or more, the first
-    included.  Null and empty texts measure 0 throughout.
+    included.  Null and empty texts measure 0 throughout.  Existing columns of
+    the added names are replaced.
     """
+    docs = docs.drop("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals")
     kept = [c for c in docs.columns if c != text]
     whole = F.coalesce(F.col(text).cast("string"), F.lit(""))
     without = lambda chars: F.length(whole) - F.length(F.translate(whole, chars, ""))
