@@ -10,6 +10,8 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import DataFrame
 
+from trackshape.llm.lineage import brief_shuffles
+
 FILTER_BITS = 26
 
 
@@ -19,12 +21,13 @@ class HashFilter:
     def __init__(self, hashes: DataFrame, bits: int = FILTER_BITS):
         """The filter of the column ``hash`` of ``hashes``."""
         place = f"shiftrightunsigned(hash, {64 - bits})"
-        cells = (
-            hashes.selectExpr(f"cast(shiftright({place}, 6) as int) as cell", f"shiftleft(1L, cast({place} % 64 as int)) as mask")
-            .groupBy("cell")
-            .agg({"mask": "bit_or"})
-            .toArrow()
-        )
+        with brief_shuffles(hashes.sparkSession):
+            cells = (
+                hashes.selectExpr(f"cast(shiftright({place}, 6) as int) as cell", f"shiftleft(1L, cast({place} % 64 as int)) as mask")
+                .groupBy("cell")
+                .agg({"mask": "bit_or"})
+                .toArrow()
+            )
         table = np.zeros(1 << bits - 6, np.int64)
         table[cells.column(0).to_numpy()] = cells.column(1).to_numpy()
         self.bits = bits
