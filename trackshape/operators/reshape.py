@@ -337,6 +337,12 @@ def reshape_events(
     return reshape_parsed(attach_rules(parsed, rule_specs), opts)
 
 
+def arrival_date(opts: ReshapeOptions = DEFAULT_OPTIONS) -> Column:
+    """The date on which a record arrived, in the output zone."""
+    local_ms = F.unix_millis("kafka_ts") + F.lit(opts.zone_ms)
+    return F.date_from_unix_date(F.floor(local_ms / F.lit(86_400_000)).cast("int"))
+
+
 def track_records(outcome: DataFrame, *more: str) -> DataFrame:
     """Emitted track records: kafka_partition, kafka_offset, route, value, and ``more`` columns."""
     return outcome.where(F.col("reason").isNull()).select(*RECORD_KEY, "route", F.col("track").alias("value"), *more)

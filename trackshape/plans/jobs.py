@@ -135,8 +135,7 @@ def backfill_outcome(
     if end is not None:
         raw = raw.where(F.col("kafka_ts") < F.lit(end).cast("timestamp"))
     outcome = RS.reshape_events(raw, RS.versioned_rule_specs(snapshot, binlog, opts), opts)
-    local_ms = F.unix_millis("kafka_ts") + F.lit(opts.zone_ms)
-    return outcome.withColumn("event_date", F.date_from_unix_date(F.floor(local_ms / F.lit(86_400_000)).cast("int")))
+    return outcome.withColumn("event_date", RS.arrival_date(opts))
 
 
 def _in_window(start: str | None, end: str | None) -> Column:

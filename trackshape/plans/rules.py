@@ -15,7 +15,7 @@ from trackshape.operators import fields as FD
 from trackshape.operators import rule_checks as RC
 from trackshape.operators import rules as R
 from trackshape.operators import reshape as RS
-from trackshape.operators.sizing import broadcast_if_bounded, prepare_session
+from trackshape.operators.sizing import broadcast_if_bounded, new_work_dir, prepare_session
 from trackshape.settings import DEFAULT_OPTIONS, ReshapeOptions
 from trackshape.sources import tables as T
 
@@ -63,6 +63,31 @@ def rules_as_of(spark: SparkSession, data_dir: str, instant: str | None = None)
     return R.rules_as_of(R.rule_validity_intervals(*_rules(spark, data_dir)), at)
 
 
+def rollback_changes(now: DataFrame, then: DataFrame, table: DataFrame) -> DataFrame:
+    """Writes to the rule ``table`` that turn the live rules ``now`` back into those of ``then``.
+
+    Deleting a row ends no rule, so a name that had none is set to null.  ``op``
+    is ``u`` where the table has a row of that name, else ``c``.
+    """
+    names = table.select("event_name").distinct().withColumn("listed", F.lit(True))
+    both = now.select("event_name", F.col("ta_format").alias("live")).join(then.select("event_name", "ta_format"), "event_name", "full")
+    edited = both.where(F.col("event_name").isNotNull() & ~F.equal_null("live", "ta_format"))
+    return edited.join(names, "event_name", "left").select("event_name", F.when(F.col("listed"), "u").otherwise("c").alias("op"), "ta_format")
+
+
+def roll_back_rule_edits(
+    spark: SparkSession, data_dir: str, instant: str = "2026-03-09T00:00:00Z", opts: ReshapeOptions = DEFAULT_OPTIONS
+) -> DataFrame:
+    """Write the rule changes that bring back the rules of ``instant``, with the records since then to restate."""
+    changes = rollback_changes(latest_rules(spark, data_dir), rules_as_of(spark, data_dir, instant), mirror_rule_table(spark, data_dir))
+    out = f"{new_work_dir(spark, 'rollback')}/changes"
+    changes.write.parquet(out)
+    changes = broadcast_if_bounded(spark.read.parquet(out))
+    since = _routed_objects(spark, data_dir, opts).where(F.col("kafka_ts") >= F.lit(instant).cast("timestamp"))
+    met = since.join(changes, F.col("route") == F.col("event_name")).groupBy("event_name").agg(F.count("*").alias("records"))
+    return changes.join(met, "event_name", "left").fillna(0, ["records"])
+
+
 def mirror_rule_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rule table after merging every change record into the snapshot."""
     snapshot, binlog = _rules(spark, data_dir)

@@ -28,6 +28,7 @@ from trackshape.operators import rules as R
 from trackshape.operators import reshape as RS
 from trackshape.operators.sizing import matching_paths, path_exists, remove_folder
 from trackshape.settings import DEFAULT_OPTIONS, ReshapeOptions
+from trackshape.streaming.store import read_stored
 
 #: ``topic`` tells feeds apart; the ``log_`` columns are the place in the database server's log; ``logged`` is the day of logging.
 RULE_LOG = {
@@ -286,6 +287,7 @@ def start_live_rules(
     Each batch writes track records to ``out_dir/tracks/batch=<id>`` and
     rejects (with reason and raw text, for replay) to ``out_dir/rejects/batch=<id>``,
     both with ``rule_seq``, the rule change they were judged under.
+    :func:`trackshape.streaming.store.merge_stored` merges their many small files.
     ``sink``, when given, also receives each batch's track records (for
     example :func:`trackshape.streaming.sources.write_values` to a topic).
     ``keep`` is how long ended rule versions stay at hand (:class:`RuleVersions`).
@@ -297,7 +299,8 @@ def start_live_rules(
     def run(batch: DataFrame, batch_id: int) -> None:
         def judged(rules: DataFrame) -> DataFrame:
             return RS.reshape_events(spread(batch), rules, opts).select(
-                *RS.RECORD_KEY, "is_object", "route", "track", "reason", "target", "rule_seq", "kafka_ts", "value"
+                *RS.RECORD_KEY, "is_object", "route", "track", "reason", "target", "rule_seq", "kafka_ts", "value",
+                RS.arrival_date(opts).alias("event_date"),
             ).persist()
 
         outcome = judged(versions.of(batch_id))
@@ -305,8 +308,8 @@ def start_live_rules(
         if versions.forgot(batch_id, oldest):
             outcome.unpersist()
             outcome = judged(versions.all_of(batch_id))
-        tracks = RS.track_records(outcome, "rule_seq")
-        rejects = RS.rejected_records(outcome, "rule_seq")
+        tracks = RS.track_records(outcome, "rule_seq", "event_date")
+        rejects = RS.rejected_records(outcome, "rule_seq", "event_date")
         tracks.write.mode("overwrite").parquet(f"{out_dir}/tracks/batch={batch_id}")
         rejects.write.mode("overwrite").parquet(f"{out_dir}/rejects/batch={batch_id}")
         if sink is not None:
@@ -331,11 +334,11 @@ def start_track_batch(
     def run(batch: DataFrame, batch_id: int) -> None:
         latest = R.latest_from_changes(R.changes_from_log(read_rule_log(batch.sparkSession, log_dir)))
         outcome = RS.reshape_events(spread(batch), RS.compile_latest(latest, opts), opts).select(
-            *RS.RECORD_KEY, "route", "track", "reason", "target", "kafka_ts", "value"
+            *RS.RECORD_KEY, "route", "track", "reason", "target", "kafka_ts", "value", RS.arrival_date(opts).alias("event_date")
         ).persist()
-        tracks = RS.track_records(outcome)
+        tracks = RS.track_records(outcome, "event_date")
         tracks.write.mode("overwrite").parquet(f"{out_dir}/tracks/batch={batch_id}")
-        RS.rejected_records(outcome).write.mode("overwrite").parquet(f"{out_dir}/rejects/batch={batch_id}")
+        RS.rejected_records(outcome, "event_date").write.mode("overwrite").parquet(f"{out_dir}/rejects/batch={batch_id}")
         if sink is not None:
             sink(tracks)
         offsets = outcome.groupBy(*RS.RECORD_KEY).agg(F.count("*").alias("n"), F.count_if(F.col("reason").isNull()).alias("ok"))
@@ -363,7 +366,8 @@ def track_balance(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def read_live_output(spark: SparkSession, out_dir: str, kind: str = "tracks") -> DataFrame:
-    return spark.read.parquet(f"{out_dir}/{kind}").drop("batch")
+    """Track records or rejects that the live job has written, merged or not."""
+    return read_stored(spark, out_dir, kind)
 
 
 # ---------------------------------------------------------------- rule mirror
