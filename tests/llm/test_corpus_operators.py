@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from trackshape.llm import chat_format, components, decontamination, mixing, near_duplicates, personal_data, quality_classifier
-from trackshape.llm import quality_rules, repeated_passages, token_rollup, toxicity, words
+from trackshape.llm import quality_rules, queries, repeated_passages, token_rollup, toxicity, words
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -154,6 +154,12 @@ def test_personal_data_by_pattern_and_context(spark):
     assert got[31]["all"] == got[32]["all"] == got[33]["all"] == ""
 
 
+def test_personal_data_is_counted_by_kind(spark, tmp_path):
+    documents(spark, [PRIVATE, "call +1 555 010 9999", None]).write.parquet(f"{tmp_path}/documents.parquet")
+    got = queries.personal_data(spark, str(tmp_path)).select("doc_id", "n_email", "n_ip", "n_card", "n_phone")
+    assert sorted(map(tuple, got.collect())) == [(0, 2, 3, 1, 1), (1, 0, 0, 0, 1), (2, 0, 0, 0, 0)]
+
+
 def test_identifiers_written_in_groups_are_found(spark):
     # Made-up numbers in a context that known phone numbers teach.
     texts = [f"please ring me at +1 555 010 {i:04d} before noon" for i in range(30)]
