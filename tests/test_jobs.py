@@ -4,12 +4,13 @@ import json
 import os
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from trackshape import cli
 from trackshape.operators import reshape as RS
 from trackshape.operators.sizing import matching_paths, path_exists
-from trackshape.plans import jobs, rules
+from trackshape.plans import jobs, rules, tracks
 from trackshape.sources import tables as T
 
 
@@ -143,3 +144,13 @@ def test_paths_are_checked_through_the_file_system_of_the_session(spark, tmp_pat
     spark.sparkContext._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.shared.link./in", f"file://{tmp_path}")
     assert path_exists(spark, "viewfs://shared/in/v=3/_SUCCESS") and not path_exists(spark, "viewfs://shared/in/v=4")
     assert [p.split("/")[-2] for p in matching_paths(spark, "viewfs://shared/in/v=*/_SUCCESS")] == ["v=3"]
+
+
+@pytest.mark.parametrize("job", [jobs.reformat_events, jobs.project_by_rules, tracks.account_retention])
+def test_records_are_converted_once(spark, small_dir, job):
+    spark.conf.set("spark.sql.debug.maxToStringFields", "10000")
+    try:
+        plan = job(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.debug.maxToStringFields")
+    assert plan.count(".wrapped") == 1
