@@ -23,9 +23,11 @@ def retention(tracks: DataFrame) -> DataFrame:
     """
 
     def member(name: str) -> Column:
-        return F.try_variant_get(F.try_parse_json("value"), F.lit(f"$['{name}']"), "string")
+        return F.try_variant_get("record", F.lit(f"$['{name}']"), "string")
 
-    seen = tracks.select(member("#account_id").alias("account"), member("#time").alias("time"))
+    # The generator keeps the filter on missing values above it, so that each record is made and parsed once.
+    found = F.struct(member("#account_id").alias("account"), member("#time").alias("time"))
+    seen = tracks.select(F.try_parse_json("value").alias("record")).select(F.inline(F.array(found)))
     day = F.when(F.col("time").rlike(_TIME), F.substring("time", 1, 10).try_cast("date"))
     days = seen.select("account", day.alias("day")).dropna().groupBy("account").agg(F.collect_set("day").alias("days"))
     active = days.select(F.array_min("days").alias("first_day"), F.explode("days").alias("day")).groupBy("first_day", "day").agg(
