@@ -1,6 +1,7 @@
 """The whole reshaping on made-up records and rules: golden record, envelope, reasons."""
 
 import json
+import re
 
 from pyspark.sql import functions as F
 
@@ -44,6 +45,17 @@ def test_filters_do_not_repeat_the_conversion(spark):
     assert filters and not any("transform(" in line for line in filters)
 
 
+def test_record_text_is_built_once(spark):
+    rows = RS.track_records(RS.reshape_events(raw_events(spark, [RACE_EVENT]), rule_specs(spark, {"race_end": RACE_RULE})))
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert len(re.findall(r"zip_with\(specs#\d+\.props", plan)) == 1
+
+
+def test_repeated_members_give_their_last_value(spark):
+    out = outcome(spark, ['{"_eventname":"e","a":1,"b":2,"a":3,"l":"1,","l":{"l":[{"id":7},{"id":8}]}}'], {"e": {"a": ["a", "Number"], "b": ["b", "String"], "l": ["l", "Array"]}})
+    assert json.loads(out[0]["track"])["properties"] == {"a": 3, "b": "2", "l": ["7", "8"]}
+
+
 def test_extreme_times_reject_one_record_only(spark):
     times = ["9223372036854775807", "-9223372036854775808", "999999999999999999", '"9223372036854775807"', "0"]
     bodies = [f'{{"_eventname":"e","_time":{t}}}' for t in times]

@@ -112,7 +112,7 @@ def nest_fields(spark: SparkSession, data_dir: str, opts: ReshapeOptions = DEFAU
     from trackshape.functions import convert as C
 
     rows = joined.withColumn("_direction", C.change_direction(old, new, opts)).select(
-        *KEY, "fk", "fv", "ft", "_direction", F.explode("nested_specs").alias("s")
+        *KEY, "fk", "ft", "_direction", RS.members_by_name().alias("_by_name"), F.explode("nested_specs").alias("s")
     )
     typed = F.filter(F.col("s.nested"), lambda n: n["type"].isin("String", "Number", "Boolean", "CHANGETYPE"))
     subs = rows.withColumn("subs", F.when(F.col("s.nested_ok"), RS._nested_subs(typed)))
