@@ -85,6 +85,12 @@ def test_corrections_turn_the_backfill_into_current_records(spark, small_dir):
     assert labels <= {(True, False, "add"), (False, True, "withdraw"), (False, False, "replace")}
 
 
+def test_corrections_make_each_new_record_once(spark, small_dir):
+    corrections = jobs.track_corrections(*jobs._inputs(spark, small_dir))
+    filters = [line for line in corrections._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Filter" in line and "new_value" in line]
+    assert filters and not any("zip_with(" in line for line in filters)
+
+
 def test_typed_tables_report_the_filled_targets_of_each_route(spark, small_dir):
     records, filled = Counter(), Counter()
     for route, value in jobs.reformat_events(spark, small_dir).select("route", "value").collect():

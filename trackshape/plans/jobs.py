@@ -317,6 +317,26 @@ def load_track_tables(spark: SparkSession, data_dir: str, opts: ReshapeOptions =
 # ---------------------------------------------------------------- corrections and previews
 
 
+def events_by_edit(raw: DataFrame, snapshot: DataFrame, binlog: DataFrame, opts: ReshapeOptions = DEFAULT_OPTIONS) -> DataFrame:
+    """Routed object records with the rule at their arrival, and whether its text is ``edited`` since."""
+    events = RS.parse_events(raw, opts).where(F.col("is_object") & F.col("route").isNotNull())
+    current = RS.current_rule_specs(snapshot, binlog, opts)
+    now = broadcast_if_bounded(current.select(F.col("rule_name").alias("_name"), F.col("ta_format").alias("_text")))
+    then = RS.attach_rules(events, RS.versioned_rule_specs(snapshot, binlog, opts))
+    edited = ~F.equal_null("ta_format", "_text")
+    return then.join(now, F.col("route") == F.col("_name"), "left").withColumn("edited", edited).drop("_name", "_text")
+
+
+def values_before_and_after(edited: DataFrame, current: DataFrame, opts: ReshapeOptions = DEFAULT_OPTIONS) -> DataFrame:
+    """Track records of events under the rule they carry (``old_value``) and under the ``current`` one (``new_value``)."""
+    emitted = F.when(F.col("reason").isNull(), F.col("track"))
+    events = [c for c in edited.columns if c not in ("ta_format", "rule_seq", "rule_ok", "specs", "edited")]
+    before = RS.reshape_parsed(edited, opts).select(*events, emitted.alias("old_value"))
+    # The generator makes each new value once, however often later filters use it.
+    made = F.inline(F.array(F.struct(emitted.alias("new_value"))))
+    return RS.reshape_parsed(RS.attach_rules(before, current), opts).select(*KEY, "route", "old_value", made)
+
+
 def track_corrections(raw: DataFrame, snapshot: DataFrame, binlog: DataFrame, opts: ReshapeOptions = DEFAULT_OPTIONS) -> DataFrame:
     """Records whose track record under the current rules differs from the one under the rule at arrival.
 
@@ -324,17 +344,10 @@ def track_corrections(raw: DataFrame, snapshot: DataFrame, binlog: DataFrame, op
     Records whose rule text has not changed are left out before any
     conversion; the others are converted twice in one pass, without a shuffle.
     """
-    emitted = F.when(F.col("reason").isNull(), F.col("track"))
-    events = RS.parse_events(raw, opts).where(F.col("is_object") & F.col("route").isNotNull())
-    current = RS.current_rule_specs(snapshot, binlog, opts)
-    now = broadcast_if_bounded(current.select(F.col("rule_name").alias("_name"), F.col("ta_format").alias("_text")))
-    then = RS.attach_rules(events, RS.versioned_rule_specs(snapshot, binlog, opts))
-    edited = then.join(now, F.col("route") == F.col("_name"), "left").where(~F.equal_null("ta_format", "_text"))
-    before = RS.reshape_parsed(edited, opts).select(*[F.col(c) for c in events.columns], emitted.alias("old_value"))
-    after = RS.reshape_parsed(RS.attach_rules(before, current), opts).select(
-        *KEY, "route", "old_value", emitted.alias("new_value")
-    )
-    same = F.equal_null(F.to_json(F.parse_json("old_value")), F.to_json(F.parse_json("new_value")))
+    edited = events_by_edit(raw, snapshot, binlog, opts).where("edited")
+    after = values_before_and_after(edited, RS.current_rule_specs(snapshot, binlog, opts), opts)
+    parsed_same = F.equal_null(F.to_json(F.parse_json("old_value")), F.to_json(F.parse_json("new_value")))
+    same = F.equal_null("old_value", "new_value") | parsed_same
     change = F.when(F.col("old_value").isNull(), "add").when(F.col("new_value").isNull(), "withdraw").otherwise("replace")
     return after.where(~same).select(*KEY, "route", change.alias("change"), "old_value", "new_value")
 
