@@ -52,6 +52,18 @@ def test_outputs_compare_as_parsed_json(spark):
     assert tracks.one_sided_records(old, old.union(old)).isEmpty()
 
 
+def test_comparison_equals_that_of_both_whole_outputs(spark, small_dir):
+    old, new = RS.track_records(jobs.asof_outcome(spark, small_dir)), jobs.reformat_events(spark, small_dir)
+    want = sorted(map(tuple, tracks.one_sided_records(old, new).collect()))
+    assert sorted(map(tuple, tracks.compare_track_outputs(spark, small_dir).collect())) == want and want
+
+
+def test_comparison_converts_only_edited_records_twice(spark, small_dir):
+    plan = tracks.compare_track_outputs(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    filters = [line for line in plan.splitlines() if "Filter" in line and "_text#" in line or "Filter" in line and "ta_format#" in line and "<=>" in line]
+    assert len(filters) >= 2
+
+
 def test_rollback_brings_back_earlier_rules(spark, small_dir):
     instant = "2026-03-09T00:00:00Z"
     back = {r["event_name"]: r for r in rules.roll_back_rule_edits(spark, small_dir, instant).collect()}

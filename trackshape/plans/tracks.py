@@ -50,12 +50,18 @@ def _number(text: str) -> bytes:
     return f"{'-' * sign}{short}e{exponent + len(written) - len(short)}".encode() if short else b"0"
 
 
+def _integer(text: str) -> bytes:
+    """The same for an integer, without the cost of a decimal for most."""
+    short = text.rstrip("0")
+    return f"{short}e{len(text) - len(short)}".encode() if short.isdigit() else _number(text)
+
+
 def _parsed(text: str | None) -> str | None:
     """The same text for all messages that are equal as parsed JSON; other text stands for itself."""
     if text is None:
         return None
     try:
-        return repr(json.loads(text, parse_int=_number, parse_float=_number, object_pairs_hook=lambda p: tuple(sorted(dict(p).items()))))
+        return repr(json.loads(text, parse_int=_integer, parse_float=_number, object_pairs_hook=lambda p: tuple(sorted(dict(p).items()))))
     except ValueError:
         return text
 
@@ -71,14 +77,30 @@ def one_sided_records(old: DataFrame, new: DataFrame) -> DataFrame:
     the spelling of numbers do not matter, exact values do.  Delivery is at
     least once, so a message in both is left out however many copies each has.
     """
-    sides = old.select("value", F.lit("old").alias("side")).unionByName(new.select("value", F.lit("new").alias("side")))
+    return _one_sided(_side(old, "old", "old").unionByName(_side(new, "new", "new")))
+
+
+def _side(messages: DataFrame, first: str, last: str) -> DataFrame:
+    return messages.select("value", F.lit(first).alias("first"), F.lit(last).alias("last"))
+
+
+def _one_sided(sides: DataFrame) -> DataFrame:
+    """The same for messages with the ``first`` and ``last`` name of the outputs that hold them."""
     same = F.sha2(F.arrow_udf(_all_parsed, "string")("value"), 256)
     found = sides.withColumn("same", same).groupBy("same").agg(
-        F.min("side").alias("only_in"), F.max("side").alias("other"), F.min("value").alias("value"), F.count("*").alias("copies")
+        F.max("last").alias("other"), F.min("first").alias("only_in"), F.min("value").alias("value"), F.count("*").alias("copies")
     )
     return found.where(F.col("only_in") == F.col("other")).select("only_in", "value", "copies")
 
 
 def compare_track_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track records that only the rules at arrival (``old``) or only the current rules (``new``) give."""
-    return one_sided_records(RS.track_records(jobs.asof_outcome(spark, data_dir)), jobs.reformat_events(spark, data_dir))
+    """Track records that only the rules at arrival (``old``) or only the current rules (``new``) give.
+
+    Records whose rule text has not changed since give the same message in both, so they are converted once.
+    """
+    inputs = jobs._inputs(spark, data_dir)
+    events = jobs.events_by_edit(*inputs)
+    both = RS.track_records(RS.reshape_parsed(events.where("not edited")))
+    changed = jobs.values_before_and_after(events.where("edited"), RS.current_rule_specs(*inputs[1:]))
+    values = F.array(*[F.struct(F.col(f"{side}_value").alias("value"), F.lit(side).alias("first"), F.lit(side).alias("last")) for side in ("old", "new")])
+    return _one_sided(_side(both, "old", "new").unionByName(changed.select(F.inline(values)).where("value is not null")))
