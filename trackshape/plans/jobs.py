@@ -111,9 +111,8 @@ def nest_fields(spark: SparkSession, data_dir: str, opts: ReshapeOptions = DEFAU
     new = RS.field_value(F.lit(opts.new_count_field))
     from trackshape.functions import convert as C
 
-    rows = joined.withColumn("_direction", C.change_direction(old, new, opts)).select(
-        *KEY, "fk", "ft", "_direction", RS.members_by_name().alias("_by_name"), F.explode("nested_specs").alias("s")
-    )
+    named = joined.withColumns({"_direction": C.change_direction(old, new, opts), "_by_name": RS.members_by_name()})
+    rows = named.select(*KEY, "fk", "ft", "_direction", "_by_name", F.explode("nested_specs").alias("s"))
     typed = F.filter(F.col("s.nested"), lambda n: n["type"].isin("String", "Number", "Boolean", "CHANGETYPE"))
     subs = rows.withColumn("subs", F.when(F.col("s.nested_ok"), RS._nested_subs(typed)))
     json, rejected = RS.nested_object(F.col("subs"))
