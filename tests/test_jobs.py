@@ -160,3 +160,18 @@ def test_records_are_converted_once(spark, small_dir, job):
     finally:
         spark.conf.unset("spark.sql.debug.maxToStringFields")
     assert plan.count(".wrapped") == 1
+
+
+def test_records_of_one_row_group_are_spread_over_tasks(spark, tmp_path):
+    rows = spark.range(4000).select(
+        F.lit(0).alias("kafka_partition"), F.col("id").alias("kafka_offset"), F.current_timestamp().alias("kafka_ts"),
+        F.lit("k").alias("msg_key"), F.sha2(F.col("id").cast("string"), 256).alias("value"),
+    )
+    rows.coalesce(1).write.parquet(f"{tmp_path}/raw_events.parquet")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        read = T.read_raw_events(spark, str(tmp_path))
+        held = [r[0] for r in read.groupBy(F.spark_partition_id()).count().select("count").collect()]
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert sum(held) == 4000 and max(held) <= 2000
